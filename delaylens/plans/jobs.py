@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.operators.profile import preview
-from delaylens.plans import lookup_audit, quality, reports, tables, vocabulary
+from delaylens.plans import lookup_audit, quality, refresh, reports, tables, vocabulary
+from delaylens.session import run_dir
+from delaylens.sources import lake
 from delaylens.sources import manifest
 from delaylens.sources import raw as rawsrc
-from delaylens.sources.raw import BUS, STREETCAR, SUBWAY
+from delaylens.sources.raw import BUS, FEEDS, STREETCAR, SUBWAY
+from delaylens.sources.warehouse import Warehouse
 
 
 class DelayTables:
@@ -360,3 +363,90 @@ def non_numeric_route_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = DelayTables(spark, tables_dir)
     return quality.non_numeric_route_rows(BUS, t.bus_raw).unionByName(
         quality.non_numeric_route_rows(STREETCAR, t.streetcar_raw))
+
+
+# --- lake and published tables -------------------------------------------------------------
+# These jobs write: each run uses a new folder under the session's shared
+# folder, so repeated calls never see each other's output.
+
+def _raw_feeds(t: DelayTables) -> dict[str, DataFrame]:
+    return {"bus": t.bus_raw, "streetcar": t.streetcar_raw, "subway": t.subway_raw}
+
+
+def ingest_feeds_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the three feeds in a new lake; stored rows per service and sheet year."""
+    t = DelayTables(spark, tables_dir)
+    return lake.ingest_feeds(spark, _raw_feeds(t), run_dir(spark, "lake"))
+
+
+def ingest_code_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the code sheet in a new lake and read it back."""
+    root = run_dir(spark, "lake")
+    lake.store_code_sheet(DelayTables(spark, tables_dir).code_sheet, root)
+    return lake.read_code_sheet(spark, root)
+
+
+def lake_scan(spark: SparkSession, tables_dir: str, service: str = "subway") -> DataFrame:
+    """Store a feed and the code sheet in a new lake, then scan the feed back."""
+    t = DelayTables(spark, tables_dir)
+    root = run_dir(spark, "lake")
+    lake.ingest_feeds(spark, {service: _raw_feeds(t)[service]}, root)
+    lake.store_code_sheet(t.code_sheet, root)
+    return lake.lake_scan(spark, root, service)
+
+
+def reload_one_year(spark: SparkSession, tables_dir: str, service: str = "bus",
+                    year: int = 2022) -> DataFrame:
+    """Load a new lake, then reload one service-year; stored rows per service-year."""
+    t = DelayTables(spark, tables_dir)
+    root = run_dir(spark, "lake")
+    feeds = _raw_feeds(t)
+    lake.ingest_feeds(spark, feeds, root)
+    lake.ingest_feed(spark, feeds[service], FEEDS[service], root, years=[year])
+    return lake.stored_counts(spark, root, list(feeds))
+
+
+def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop an ingest after its first feed, restart it twice; stored rows per service-year."""
+    t = DelayTables(spark, tables_dir)
+    root = run_dir(spark, "lake")
+    feeds = _raw_feeds(t)
+    finished: list[str] = []
+
+    def stop_after_first() -> bool:
+        finished.append("feed")
+        return len(finished) > 1
+
+    lake.ingest_feeds(spark, feeds, root, resume=True, stop_requested=stop_after_first)
+    lake.ingest_feeds(spark, feeds, root, resume=True)
+    return lake.ingest_feeds(spark, feeds, root, resume=True)
+
+
+def non_numeric_route_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest bus and streetcar into a new lake and read back the rows set aside."""
+    t = DelayTables(spark, tables_dir)
+    root = run_dir(spark, "lake")
+    lake.ingest_feeds(spark, {"bus": t.bus_raw, "streetcar": t.streetcar_raw}, root)
+    return lake.read_quarantine(spark, root, ["bus", "streetcar"])
+
+
+def refresh_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the five tables into a new warehouse folder; their sizes."""
+    t = DelayTables(spark, tables_dir)
+    warehouse = Warehouse(spark, run_dir(spark, "warehouse"))
+    return refresh.refresh_tables(t.bus_raw, t.streetcar_raw, t.subway_raw, t.code_sheet, warehouse)
+
+
+def refresh_tables_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append one run to five new tables; their sizes."""
+    t = DelayTables(spark, tables_dir)
+    warehouse = Warehouse(spark, run_dir(spark, "warehouse"))
+    return refresh.refresh_tables_append(t.bus_raw, t.streetcar_raw, t.subway_raw, warehouse)
+
+
+def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the chosen workbooks into a new lake and publish from it; table sizes."""
+    t = DelayTables(spark, tables_dir)
+    return refresh.end_to_end_refresh(
+        spark, _raw_feeds(t), t.code_sheet, t.source_links, run_dir(spark, "lake"),
+        Warehouse(spark, run_dir(spark, "warehouse")))
