@@ -20,6 +20,8 @@ from delaylens.sources import manifest
 from delaylens.sources import raw as rawsrc
 from delaylens.sources.raw import BUS, FEEDS, STREETCAR, SUBWAY
 from delaylens.sources.warehouse import Warehouse
+from delaylens.streaming import daily_counts, hotspot_alerts, monthly_totals
+from delaylens.streaming.feeds import stream_landed_tables
 
 
 class DelayTables:
@@ -450,3 +452,32 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.end_to_end_refresh(
         spark, _raw_feeds(t), t.code_sheet, t.source_links, run_dir(spark, "lake"),
         Warehouse(spark, run_dir(spark, "warehouse")))
+
+
+# --- streams ------------------------------------------------------------------------------------
+# The landed feed files are streamed as they are; each run keeps its
+# checkpoint and output in a new folder under the session's shared folder.
+
+def stream_monthly_delay_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals kept by a streaming aggregation over the three feeds."""
+    root = run_dir(spark, "stream-monthly")
+    streams = stream_landed_tables(spark, tables_dir, ["bus", "streetcar", "subway"])
+    return monthly_totals.run_monthly_totals(spark, streams, DelayTables(spark, tables_dir).lookup,
+                                             f"{root}/totals", f"{root}/checkpoint")
+
+
+def stream_hotspot_alerts(spark: SparkSession, tables_dir: str, threshold: int = 10) -> DataFrame:
+    """Location-days that reached ``threshold`` incidents, with their final counts."""
+    root = run_dir(spark, "stream-alerts")
+    streams = stream_landed_tables(spark, tables_dir, ["bus", "streetcar"])
+    return hotspot_alerts.run_hotspot_alerts(spark, streams, f"{root}/out", f"{root}/checkpoint",
+                                             threshold)
+
+
+def stream_watermarked_daily_counts(spark: SparkSession, tables_dir: str,
+                                    allowed_lateness: str = "7 days") -> DataFrame:
+    """Daily counts per service finalised after the lateness allowance."""
+    root = run_dir(spark, "stream-daily")
+    streams = stream_landed_tables(spark, tables_dir, ["bus", "streetcar", "subway"])
+    return daily_counts.run_daily_counts(spark, streams, f"{root}/out", f"{root}/checkpoint",
+                                         allowed_lateness)
