@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.operators.profile import preview
-from delaylens.plans import lookup_audit, quality, refresh, reports, tables, vocabulary
+from delaylens.plans import (approx, learn, lookup_audit, quality, refresh, reports, spelling,
+                             tables, vocabulary)
 from delaylens.session import run_dir
 from delaylens.sources import lake
 from delaylens.sources import manifest
@@ -481,3 +482,35 @@ def stream_watermarked_daily_counts(spark: SparkSession, tables_dir: str,
     streams = stream_landed_tables(spark, tables_dir, ["bus", "streetcar", "subway"])
     return daily_counts.run_daily_counts(spark, streams, f"{root}/out", f"{root}/checkpoint",
                                          allowed_lateness)
+
+
+# --- approximate summaries, clusters and models ----------------------------------------------
+
+def delay_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.delay_percentiles_approx(DelayTables(spark, tables_dir).all)
+
+
+def distinct_locations_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.distinct_locations_approx(DelayTables(spark, tables_dir).road)
+
+
+def distinct_vehicles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = DelayTables(spark, tables_dir)
+    return approx.distinct_vehicles_approx(t.bus, t.streetcar, t.subway_undecoded)
+
+
+def frequent_locations_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.frequent_locations(DelayTables(spark, tables_dir).road)
+
+
+def location_spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = DelayTables(spark, tables_dir)
+    return spelling.location_spelling_groups(spelling.raw_road_spellings(t.bus_raw, t.streetcar_raw))
+
+
+def long_delay_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.long_delay_classifier(DelayTables(spark, tables_dir).road)
+
+
+def monthly_incident_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.monthly_incident_forecast(DelayTables(spark, tables_dir).all)
