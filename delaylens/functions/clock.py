@@ -2,7 +2,9 @@
 
 The feeds type times two ways: 24-hour 'H:MM' / 'HH:MM' (subway) and
 12-hour 'h:MM:SS AM' (bus and streetcar).  Surrounding spaces are ignored;
-any other text gives NULL.
+any other text gives NULL.  Each form is recognised by one regular
+expression and its numbers are read with ``split``, which keeps the
+generated code small wherever the expression is inlined.
 """
 
 from __future__ import annotations
@@ -10,32 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CLOCK_24H = r"^(\d{1,2}):([0-5]\d)$"
-CLOCK_12H = r"^(\d{1,2}):([0-5]\d):([0-5]\d) ([AaPp][Mm])$"
-
-
-def _parts(c: Column):
-    t = F.trim(c)
-    h24 = F.regexp_extract(t, CLOCK_24H, 1)
-    m24 = F.regexp_extract(t, CLOCK_24H, 2)
-    h12 = F.regexp_extract(t, CLOCK_12H, 1)
-    m12 = F.regexp_extract(t, CLOCK_12H, 2)
-    pm = F.upper(F.regexp_extract(t, CLOCK_12H, 4)) == "PM"
-    is24 = t.rlike(CLOCK_24H) & (h24.cast("int") <= 23)
-    h12i = h12.cast("int")
-    is12 = t.rlike(CLOCK_12H) & (h12i >= 1) & (h12i <= 12)
-    hour = (F.when(is24, h24.cast("int"))
-            .when(is12, (h12i % 12) + F.when(pm, 12).otherwise(0)))
-    minute = F.when(is24, m24.cast("int")).when(is12, m12.cast("int"))
-    return hour, minute
+CLOCK_24H = r"^\d{1,2}:[0-5]\d$"
+CLOCK_12H = r"^\d{1,2}:[0-5]\d:[0-5]\d [AaPp][Mm]$"
 
 
 def hour_of_day(c: Column) -> Column:
     """Hour 0-23 of a clock text, NULL when unparsable; '12:35:00 AM' is 0."""
-    return _parts(c)[0]
+    t = F.trim(c)
+    h = F.split(t, ":", 2)[0].cast("int")
+    pm = F.upper(F.substring(t, -2, 2)) == "PM"
+    return (F.when(t.rlike(CLOCK_24H) & (h <= 23), h)
+            .when(t.rlike(CLOCK_12H) & h.between(1, 12), h % 12 + F.when(pm, 12).otherwise(0)))
 
 
 def minute_of_day(c: Column) -> Column:
     """Minute 0-1439 of a clock text, NULL when unparsable."""
-    hour, minute = _parts(c)
-    return hour * 60 + minute
+    minutes = F.substring(F.split(F.trim(c), ":", 3)[1], 1, 2).cast("int")
+    return hour_of_day(c) * 60 + minutes

@@ -38,20 +38,33 @@ def _features(road: DataFrame) -> DataFrame:
     )
 
 
+def spread_evenly(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's task slots when they arrive in fewer partitions.
+
+    The training rows are passed over several times (index building, model
+    fit), so they are cached evenly spread.  Input already split into at
+    least as many partitions as there are task slots is left as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def long_delay_classifier(road: DataFrame, split_date: str = "2023-01-01",
                           minutes: int = LONG_DELAY_MINUTES, smoothing: float = 1.0) -> DataFrame:
     """Score incidents dated on or after ``split_date`` with a model fitted on earlier ones.
 
     Returns one row per scored incident with its label (delay of at least
-    ``minutes``) and the predicted probability of that label.  The training
-    rows are kept in memory (spilling to disk) while the index building and
-    the model fit pass over them, and released once the model is fitted.
+    ``minutes``) and the predicted probability of that label.  Only the
+    model's columns of the training rows are kept in memory (spilling to
+    disk) while the index building and the model fit pass over them; they
+    are released once the model is fitted.
     """
     rows = _features(road.where(F.col("Date").isNotNull() & F.col("Min Delay").isNotNull()))
     rows = rows.withColumn("label", F.col("Min Delay") >= minutes).withColumn(
         "target", F.col("label").cast("double"))
     split = F.lit(split_date).cast("date")
-    train = rows.where(F.col("Date") < split).persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread_evenly(rows.where(F.col("Date") < split).select(*CATEGORICAL, "target"))
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.where(F.col("Date") >= split)
     indexed = [f"{c}_ix" for c in CATEGORICAL]
     encoded = [f"{c}_oh" for c in CATEGORICAL]

@@ -13,6 +13,11 @@ Candidate pairs are found without comparing all pairs:
   form sharing that key (a star, never all pairs);
 * insertion or deletion: removing one character from the longer form
   gives the shorter form exactly, an equality join against the forms.
+
+The work grows with the number of distinct spellings (and their length),
+not with the number of incidents: the incident rows are only scanned once
+for their distinct spellings, which are checkpointed, as are the normal
+forms, so later steps never rescan the incidents.
 """
 
 from __future__ import annotations
@@ -50,8 +55,8 @@ def spelling_links(forms: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 def location_spelling_groups(spellings: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """(Location, group_id, group_size) for every distinct non-NULL spelling."""
     spelled = (spellings.where(F.col("Location").isNotNull()).distinct()
-               .withColumn("nf", spelling_normal_form(F.col("Location"))))
-    forms = spelled.select("nf").distinct()
+               .withColumn("nf", spelling_normal_form(F.col("Location")))).checkpoint()
+    forms = spelled.select("nf").distinct().checkpoint()
     comps = connected_components(forms.select(F.col("nf").alias("node")),
                                  spelling_links(forms, min_length))
     grouped = spelled.join(comps.withColumnRenamed("node", "nf"), "nf")
