@@ -19,7 +19,7 @@ CLOCK_12H = r"^\d{1,2}:[0-5]\d:[0-5]\d [AaPp][Mm]$"
 def hour_of_day(c: Column) -> Column:
     """Hour 0-23 of a clock text, NULL when unparsable; '12:35:00 AM' is 0."""
     t = F.trim(c)
-    h = F.split(t, ":", 2)[0].cast("int")
+    h = F.get(F.split(t, ":", 2), 0).try_cast("int")
     pm = F.upper(F.substring(t, -2, 2)) == "PM"
     return (F.when(t.rlike(CLOCK_24H) & (h <= 23), h)
             .when(t.rlike(CLOCK_12H) & h.between(1, 12), h % 12 + F.when(pm, 12).otherwise(0)))
@@ -27,5 +27,5 @@ def hour_of_day(c: Column) -> Column:
 
 def minute_of_day(c: Column) -> Column:
     """Minute 0-1439 of a clock text, NULL when unparsable."""
-    minutes = F.substring(F.split(F.trim(c), ":", 3)[1], 1, 2).cast("int")
+    minutes = F.substring(F.get(F.split(F.trim(c), ":", 3), 1), 1, 2).try_cast("int")
     return hour_of_day(c) * 60 + minutes
