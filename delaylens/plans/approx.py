@@ -1,10 +1,12 @@
 """Approximate summaries: quantiles, distinct counts and frequent locations.
 
 Quantiles and distinct counts use Spark's mergeable sketches
-(Greenwald-Khanna summaries and HyperLogLog++), built per task and merged,
-so their memory does not grow with the data.  Their accuracy settings are
-chosen well inside the required error: quantile rank error 1/10,000 of n,
-and distinct-count relative standard errors of 1% and 0.5%.
+(Greenwald-Khanna summaries and Apache DataSketches HLL), built per task and
+merged, so their memory does not grow with the data.  Their accuracy
+settings sit well inside the required error: quantile rank error 1/10,000
+of n, and a distinct-count relative standard error of about 0.4%
+(2^16 registers).  The HLL sketch is one binary buffer per group, which
+keeps the generated aggregation code small whatever its size.
 """
 
 from __future__ import annotations
@@ -27,18 +29,26 @@ def delay_percentiles_approx(all_delays: DataFrame) -> DataFrame:
                                         for i, name in enumerate(["p50", "p90", "p99"])])
 
 
-def distinct_locations_approx(road: DataFrame, rsd: float = 0.01) -> DataFrame:
+HLL_LG_K = 16
+
+
+def approx_distinct(col: str, lg_k: int = HLL_LG_K) -> F.Column:
+    """Estimated number of distinct non-NULL values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def distinct_locations_approx(road: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct non-NULL location spellings per road service."""
     return road.groupBy("service_type").agg(
-        F.approx_count_distinct("Location", rsd).cast("double").alias("distinct_locations"))
+        approx_distinct("Location", lg_k).alias("distinct_locations"))
 
 
 def distinct_vehicles_approx(bus: DataFrame, streetcar: DataFrame, subway_undecoded: DataFrame,
-                             rsd: float = 0.005) -> DataFrame:
+                             lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct known vehicles (not NULL, not 0) per service."""
     rows = fleet_rows(bus, streetcar, subway_undecoded)
     return (rows.where(F.col("vehicle") != 0).groupBy("service_type")
-            .agg(F.approx_count_distinct("vehicle", rsd).cast("double").alias("distinct_vehicles")))
+            .agg(approx_distinct("vehicle", lg_k).alias("distinct_vehicles")))
 
 
 def frequent_locations(road: DataFrame, share: float = 0.01) -> DataFrame:
