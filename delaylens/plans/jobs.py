@@ -514,3 +514,16 @@ def long_delay_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_incident_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.monthly_incident_forecast(DelayTables(spark, tables_dir).all)
+
+
+def station_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.station_hour_heatmap(DelayTables(spark, tables_dir).subway)
+
+
+def code_usage_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = DelayTables(spark, tables_dir)
+    return reports.code_usage_trend(t.subway_undecoded, t.lookup)
+
+
+def route_direction_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.route_direction_balance(DelayTables(spark, tables_dir).bus)

@@ -320,3 +320,33 @@ def delay_cascades(bus: DataFrame, gap_minutes: int = 30) -> DataFrame:
                  F.sum("n").cast("bigint").alias("incidents"),
                  F.sum("delay").cast("bigint").alias("total_delay"))
             .drop("cascade"))
+
+
+# --- further dashboard views ------------------------------------------------------------
+
+def station_hour_heatmap(subway: DataFrame) -> DataFrame:
+    """Incidents and delay per subway station and hour of day (the station heat map)."""
+    return (subway.groupBy("Station", hour_of_day(F.col("Time")).alias("hour"))
+            .agg(*delay_measures()))
+
+
+def code_usage_trend(subway_undecoded: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Incidents per raw delay code and month, and whether the lookup decodes the code.
+
+    The lookup is reduced to its distinct codes before the join, so the
+    join never multiplies incident rows.
+    """
+    known = lookup.select(F.col("Delay_Code").alias("Code")).distinct().withColumn("decoded", F.lit(True))
+    per = (subway_undecoded.groupBy(month_start(F.col("Date")).alias("month"), "Code")
+           .agg(incidents(), total_delay()))
+    return (per.join(known, "Code", "left")
+            .select("month", "Code", F.coalesce("decoded", F.lit(False)).alias("decoded"),
+                    "incidents", "total_delay"))
+
+
+def route_direction_balance(bus: DataFrame) -> DataFrame:
+    """Per bus route and folded direction: incidents, delay and the share of the route's incidents."""
+    per = (bus.groupBy("Bus_Route", unified_direction(F.col("Direction")).alias("direction"))
+           .agg(incidents(), total_delay()))
+    route_total = F.sum("incidents").over(Window.partitionBy("Bus_Route"))
+    return per.withColumn("route_share", F.col("incidents") / route_total)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from delaylens.functions import (append_suffix, is_numeric, line_name, narrow_to_int,
                                  title_case)
+from delaylens.functions.text import GEOCODE_SUFFIX
 from delaylens.functions.codes import CODE_SHEET_HEADER
 from delaylens.operators.combine import align_and_tag, lookup_join, stack_column_blocks
 
@@ -106,10 +107,14 @@ def subway_delays(subway_raw: DataFrame, lookup: DataFrame) -> DataFrame:
     return decoded.select(*SUBWAY_COLUMNS)
 
 
-def road_delays(bus: DataFrame, streetcar: DataFrame) -> DataFrame:
-    """Bus and streetcar on their shared columns, tagged, with geocodable locations."""
+def road_delays(bus: DataFrame, streetcar: DataFrame, suffix: str = GEOCODE_SUFFIX) -> DataFrame:
+    """Bus and streetcar on their shared columns, tagged, with geocodable locations.
+
+    ``suffix`` is appended to every location (', Toronto' by default; the
+    exploratory variant used ', Ontario').
+    """
     road = align_and_tag([(bus, "bus"), (streetcar, "streetcar")], order_from=streetcar)
-    return road.withColumn("Location", append_suffix(F.col("Location")))
+    return road.withColumn("Location", append_suffix(F.col("Location"), suffix))
 
 
 def all_delays(bus: DataFrame, streetcar: DataFrame, subway: DataFrame) -> DataFrame:
