@@ -57,3 +57,24 @@ def test_daily_counts_never_exceed_the_true_counts(spark, odd, scratch):
     assert joined.where(F.col("true_incidents").isNull()).count() == 0
     assert joined.where(F.col("incidents") > F.col("true_incidents")).count() == 0
     assert got.groupBy("service_type", "day").count().where(F.col("count") > 1).count() == 0
+
+
+def test_restart_from_checkpoint_adds_only_new_files(spark, odd, scratch):
+    t = DelayTables(spark, odd)
+    halves = {}
+    for service, raw in (("bus", t.bus_raw), ("streetcar", t.streetcar_raw), ("subway", t.subway_raw)):
+        halves[service] = raw.randomSplit([0.5, 0.5], seed=7)
+        halves[service][0].write.parquet(f"{scratch}/in/{service}")
+
+    def run():
+        streams = {s: stream_feed(spark, f"{scratch}/in/{s}", s, "*.parquet", max_files_per_trigger=2)
+                   for s in halves}
+        return monthly_totals.run_monthly_totals(spark, streams, t.lookup, f"{scratch}/out",
+                                                 f"{scratch}/ckpt")
+
+    run()
+    for service, (_, second) in halves.items():
+        second.write.mode("append").parquet(f"{scratch}/in/{service}")
+    got = run()
+    want = reports.delay_by_month(t.all)
+    assert _rows(got) == _rows(want.select(*got.columns))
