@@ -157,152 +157,187 @@ def bus_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports -----------------------------------------------------------------------
 
 def count_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Road incidents per service after bus and streetcar are combined."""
     return reports.count_by_service(DelayTables(spark, tables_dir).road)
 
 
 def delay_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, total and mean delay per service and month."""
     return reports.delay_by_month(DelayTables(spark, tables_dir).all)
 
 
 def day_of_week_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents and delay per service and weekday name as typed."""
     return reports.day_of_week_profile(DelayTables(spark, tables_dir).all)
 
 
 def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents and delay per service and hour, reading both clock forms."""
     return reports.hour_of_day_profile(DelayTables(spark, tables_dir).all)
 
 
 def weekday_weekend_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday against weekend incidents and delay, judged from the date."""
     return reports.weekday_weekend_split(DelayTables(spark, tables_dir).all)
 
 
 def yearly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, delay and active days per service and year of occurrence."""
     return reports.yearly_summary(DelayTables(spark, tables_dir).all)
 
 
 def service_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each service's share of all incidents and all delay minutes."""
     return reports.service_share(DelayTables(spark, tables_dir).all)
 
 
 def direction_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per service and direction spelling exactly as stored."""
     return reports.direction_spellings(DelayTables(spark, tables_dir).all)
 
 
 def direction_normalised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents and delay per service and direction folded to five codes."""
     return reports.direction_normalised(DelayTables(spark, tables_dir).all)
 
 
 def service_month_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per month with each service's incident count side by side."""
     return reports.service_month_pivot(DelayTables(spark, tables_dir).all)
 
 
 def delay_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay per service and month with service subtotals and a grand total."""
     return reports.delay_rollup(DelayTables(spark, tables_dir).all)
 
 
 def month_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months without incidents between a service's first and last month."""
     return reports.month_coverage_gaps(DelayTables(spark, tables_dir).all)
 
 
 def monthly_change_vs_prior_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly incidents next to the same month a year earlier."""
     return reports.monthly_change_vs_prior_year(DelayTables(spark, tables_dir).all)
 
 
 def daily_running_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily delay per service with a running total that restarts each year."""
     return reports.daily_running_delay(DelayTables(spark, tables_dir).all)
 
 
 def delay_hotspots(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k road locations with the most delay (the heat-map data)."""
     return reports.delay_hotspots(DelayTables(spark, tables_dir).road, k)
 
 
 def station_delay_ranking(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k subway stations with the most delay."""
     return reports.station_delay_ranking(DelayTables(spark, tables_dir).subway, k)
 
 
 def hotspot_geocode_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every suffixed road location with totals per service, for the map layer."""
     return reports.hotspot_geocode_points(DelayTables(spark, tables_dir).road)
 
 
 def location_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last report date and active days of each road location."""
     return reports.location_first_last_seen(DelayTables(spark, tables_dir).road)
 
 
 def incident_type_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly incidents and delay per road service and incident type."""
     return reports.incident_type_monthly_trend(DelayTables(spark, tables_dir).road)
 
 
 def delay_root_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay per service and cause (incident type, or decoded code text underground)."""
     t = DelayTables(spark, tables_dir)
     return reports.delay_root_causes(t.road, t.subway)
 
 
 def top_causes_per_service(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k most frequent causes of each service."""
     t = DelayTables(spark, tables_dir)
     return reports.top_causes_per_service(t.road, t.subway, k)
 
 
 def subway_cause_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly subway incidents, delay and codes per decoded cause."""
     return reports.subway_cause_monthly_trend(DelayTables(spark, tables_dir).subway)
 
 
 def route_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, delay and distinct buses per bus route."""
     return reports.route_delay_summary(DelayTables(spark, tables_dir).bus)
 
 
 def streetcar_line_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, delay and distinct streetcars per streetcar line."""
     return reports.streetcar_line_summary(DelayTables(spark, tables_dir).streetcar)
 
 
 def subway_line_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, delay and stations per published subway line name."""
     return reports.subway_line_summary(DelayTables(spark, tables_dir).subway)
 
 
 def top_routes_per_month(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k bus routes with the most delay in each month."""
     return reports.top_routes_per_month(DelayTables(spark, tables_dir).bus, k)
 
 
 def vehicle_incident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, delay and first/last dates per vehicle of each service."""
     t = DelayTables(spark, tables_dir)
     return reports.vehicle_incident_counts(t.bus, t.streetcar, t.subway_undecoded)
 
 
 def vehicle_repeat_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bus and day: that day's incidents and the trailing week's."""
     return reports.vehicle_repeat_incidents(DelayTables(spark, tables_dir).bus)
 
 
 def delay_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of a bus route's incidents on one day within 30 minutes of each other."""
     return reports.delay_cascades(DelayTables(spark, tables_dir).bus)
 
 
 # --- vocabularies ----------------------------------------------------------------------
 
 def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct incident causes and locations of the bus and streetcar tables."""
     t = DelayTables(spark, tables_dir)
     return vocabulary.distinct_values(t.bus, t.streetcar)
 
 
 def vocabulary_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cause and location values more frequent in one road feed, with the surplus."""
     t = DelayTables(spark, tables_dir)
     return vocabulary.vocabulary_difference(t.bus, t.streetcar)
 
 
 def vocabulary_intersection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cause and location values the two road feeds share."""
     t = DelayTables(spark, tables_dir)
     return vocabulary.vocabulary_intersection(t.bus, t.streetcar)
 
 
 def vocabulary_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per column comparing the two road feeds' vocabularies."""
     t = DelayTables(spark, tables_dir)
     return vocabulary.vocabulary_overlap_report(t.bus, t.streetcar)
 
 
 def uncommon_value_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column, the values whose frequency differs between the road feeds."""
     t = DelayTables(spark, tables_dir)
     return vocabulary.uncommon_value_count(t.bus, t.streetcar)
 
 
 def common_value_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column, the distinct values present in both road feeds."""
     t = DelayTables(spark, tables_dir)
     return vocabulary.common_value_count(t.bus, t.streetcar)
 
@@ -310,15 +345,18 @@ def common_value_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- lookup checks -----------------------------------------------------------------------
 
 def duplicate_lookup_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay codes listed more than once in the lookup."""
     return lookup_audit.duplicate_lookup_codes(DelayTables(spark, tables_dir).lookup)
 
 
 def join_fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subway rows lost or multiplied by decoding codes against the lookup."""
     t = DelayTables(spark, tables_dir)
     return lookup_audit.join_fanout_audit(t.subway_raw, t.lookup)
 
 
 def unmatched_delay_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes the lookup cannot decode, their rows, and whether a tidied code matches."""
     t = DelayTables(spark, tables_dir)
     return lookup_audit.unmatched_delay_codes(t.subway_raw, t.lookup)
 
@@ -326,18 +364,22 @@ def unmatched_delay_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- raw sheet checks -------------------------------------------------------------------
 
 def duplicate_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated sheet rows per raw table and workbook."""
     return quality.duplicate_incidents(DelayTables(spark, tables_dir).raws())
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL and blank counts of every column of every raw feed."""
     return quality.null_profile(DelayTables(spark, tables_dir).raws())
 
 
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows filed in a later year's workbook, per workbook and month of occurrence."""
     return quality.late_row_report(DelayTables(spark, tables_dir).raws())
 
 
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each kind of dirt per raw table and workbook."""
     t = DelayTables(spark, tables_dir)
     return quality.feed_quality_report({
         BUS.raw_table: (BUS, t.bus_raw), STREETCAR.raw_table: (STREETCAR, t.streetcar_raw),
@@ -345,6 +387,7 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw feed's columns and types against its declared schema."""
     t = DelayTables(spark, tables_dir)
     return quality.feed_schema_check(spark, {
         BUS.raw_table: (BUS.schema, t.bus_raw), STREETCAR.raw_table: (STREETCAR.schema, t.streetcar_raw),
@@ -354,10 +397,12 @@ def feed_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- download list --------------------------------------------------------------------------
 
 def source_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resource id and link per service and sheet year; the last listed link wins."""
     return manifest.source_manifest(DelayTables(spark, tables_dir).source_links)
 
 
 def source_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The link to fetch per service and wanted year (2022, 2023); the first listed wins."""
     return manifest.source_select(DelayTables(spark, tables_dir).source_links)
 
 
@@ -487,43 +532,53 @@ def stream_watermarked_daily_counts(spark: SparkSession, tables_dir: str,
 # --- approximate summaries, clusters and models ----------------------------------------------
 
 def delay_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile delay per service."""
     return approx.delay_percentiles_approx(DelayTables(spark, tables_dir).all)
 
 
 def distinct_locations_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct location spellings per road service."""
     return approx.distinct_locations_approx(DelayTables(spark, tables_dir).road)
 
 
 def distinct_vehicles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct known vehicles per service."""
     t = DelayTables(spark, tables_dir)
     return approx.distinct_vehicles_approx(t.bus, t.streetcar, t.subway_undecoded)
 
 
 def frequent_locations_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Road locations holding at least 1% of road incidents, with their counts."""
     return approx.frequent_locations(DelayTables(spark, tables_dir).road)
 
 
 def location_spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of road location spellings linked by single edits, transitively."""
     t = DelayTables(spark, tables_dir)
     return spelling.location_spelling_groups(spelling.raw_road_spellings(t.bus_raw, t.streetcar_raw))
 
 
 def long_delay_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores 2023 road incidents for a delay of 30 minutes or more, trained on earlier ones."""
     return learn.long_delay_classifier(DelayTables(spark, tables_dir).road)
 
 
 def monthly_incident_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly incident forecasts per service for January to June 2023."""
     return learn.monthly_incident_forecast(DelayTables(spark, tables_dir).all)
 
 
 def station_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents and delay per subway station and hour of day."""
     return reports.station_hour_heatmap(DelayTables(spark, tables_dir).subway)
 
 
 def code_usage_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per raw delay code and month, flagged when the lookup cannot decode it."""
     t = DelayTables(spark, tables_dir)
     return reports.code_usage_trend(t.subway_undecoded, t.lookup)
 
 
 def route_direction_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, delay and share per bus route and folded direction."""
     return reports.route_direction_balance(DelayTables(spark, tables_dir).bus)
