@@ -4,8 +4,9 @@ Per (Location, Date) counts live in the streaming aggregation state in the
 checkpoint.  Each batch sees the pairs whose count changed; pairs at or
 above the threshold are published with their current count.  A pair's
 alert is raised in the first batch that publishes it: the alert log for a
-batch holds the published pairs that no earlier batch published, so each
-alert is raised exactly once even when a batch is retried.
+batch holds the published pairs absent from the earlier batches' alert
+logs (which hold each alerted pair once), so each alert is raised exactly
+once even when a batch is retried.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ def publish_alerts(spark: SparkSession, out_path: str, threshold: int) -> Callab
         hot.write.mode("overwrite").parquet(f"{counts_path}/epoch={epoch_id}")
         fresh = spark.read.parquet(f"{counts_path}/epoch={epoch_id}")
         try:
-            earlier = spark.read.parquet(counts_path).where(F.col("epoch") < epoch_id).select(*KEYS)
-            fresh = fresh.join(earlier.distinct(), KEYS, "left_anti")
+            alerted = spark.read.parquet(alerts_path).where(F.col("epoch") < epoch_id).select(*KEYS)
+            fresh = fresh.join(alerted, KEYS, "left_anti")
         except AnalysisException:
             pass
         (fresh.withColumn("alert_batch", F.lit(epoch_id))
