@@ -42,8 +42,11 @@ def line_name(c: Column) -> Column:
 
 
 def unified_direction(c: Column) -> Column:
-    """Fold a direction spelling to N, S, E, W or B; anything else is NULL."""
-    key = F.upper(F.trim(c))
+    """Fold a direction spelling to N, S, E, W or B; anything else is NULL.
+
+    Surrounding white space and case do not matter.
+    """
+    key = F.upper(F.regexp_replace(c, "^\\s+|\\s+$", ""))
     out = None
     for code, spellings in DIRECTION_CODES.items():
         cond = key.isin(spellings)

@@ -1,4 +1,4 @@
-WITH d AS (SELECT *, upper(trim("Direction")) AS k FROM all_delays)
+WITH d AS (SELECT *, upper(regexp_replace("Direction", '^\s+|\s+$', '', 'g')) AS k FROM all_delays)
 SELECT service_type,
        CASE WHEN k IN ('N', 'NB', 'N/B') THEN 'N' WHEN k IN ('S', 'SB', 'S/B') THEN 'S'
             WHEN k IN ('E', 'EB', 'E/B') THEN 'E' WHEN k IN ('W', 'WB', 'W/B') THEN 'W'
