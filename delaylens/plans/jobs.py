@@ -150,7 +150,7 @@ def nonzero_vehicle_buses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bus_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five bus rows, the first in the order of all columns, for a quick look."""
+    """Five bus rows, ordered by all their columns so the preview is repeatable."""
     return preview(DelayTables(spark, tables_dir).bus, 5)
 
 
