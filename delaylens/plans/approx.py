@@ -11,7 +11,7 @@ keeps the generated aggregation code small whatever its size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.plans.reports import fleet_rows
@@ -57,11 +57,12 @@ def frequent_locations(road: DataFrame, share: float = 0.01) -> DataFrame:
     The per-location counts are a partial (map-side) aggregate whose size
     is the number of distinct places, not the number of incidents, so the
     counts are exact and the list has no false members or misses.  The
-    total is the sum of those counts (the NULL location's included), taken
-    over the aggregated rows, so the incidents are scanned once.
+    total is a scalar subquery counting the road rows; its scan reads only
+    the route columns the road table's filter needs, and no task ever holds
+    all locations (as a global window over the counts would).
     """
     counts = road.groupBy("Location").agg(F.count(F.lit(1)).alias("est_incidents"))
-    total = F.sum("est_incidents").over(Window.partitionBy())
-    return (counts.withColumn("total", total)
-            .where(F.col("Location").isNotNull() & (F.col("est_incidents") >= F.lit(share) * F.col("total")))
+    total = road.agg(F.count(F.lit(1))).scalar()
+    return (counts.where(F.col("Location").isNotNull()
+                         & (F.col("est_incidents") >= F.lit(share) * total))
             .select("Location", "est_incidents"))
