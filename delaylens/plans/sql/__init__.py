@@ -1,6 +1,6 @@
 """DuckDB statements stating what each report returns, used to test the Spark plans.
 
-``reference_sql(name)`` returns one runnable statement: the published
+``expected_sql(name)`` returns one runnable statement: the published
 tables (``published_tables.sql``) as common table expressions, then the
 report's own statement over them.  The raw tables are expected as views
 named after them.
@@ -23,7 +23,7 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and p.name[:-4] != PRELUDE)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The full DuckDB statement for report ``name``."""
     lines = [ln for ln in _text(PRELUDE).splitlines() if not ln.startswith("--")]
     return "WITH " + "\n".join(lines) + "\nSELECT * FROM (\n" + _text(name) + "\n) AS report\n"

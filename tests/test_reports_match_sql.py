@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from delaylens.plans import jobs
-from delaylens.plans.sql import available, reference_sql
+from delaylens.plans.sql import available, expected_sql
 from tests.compare import assert_same_rows, duck
 
 NAMES = available()
@@ -16,4 +16,4 @@ NAMES = available()
 def test_report_matches_sql(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, tables_dir)
-    assert_same_rows(df, duck(tables_dir), reference_sql(name))
+    assert_same_rows(df, duck(tables_dir), expected_sql(name))
