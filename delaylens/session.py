@@ -17,7 +17,8 @@ from pyspark.sql import SparkSession
 # shuffle partition counts from runtime sizes and splits skewed join
 # partitions; timestamps are written as microseconds so that every Parquet
 # reader can load them; the session time zone is fixed so that dates do
-# not shift between machines.
+# not shift between machines.  Writes that replace single partitions ask
+# for dynamic partition overwrite themselves, per write.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -25,7 +26,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
