@@ -28,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from delaylens.functions import file_year, is_numeric
 from delaylens.plans.quality import non_numeric_route_rows, require_schema
 from delaylens.sources.raw import CODE_SHEET_SCHEMA, FEEDS, SUBWAY, FeedSpec
+from delaylens.sources.workbook import read_workbooks
 
 CODE_SHEET_FOLDER = "delay_codes"
 LOG_FOLDER = "_ingest_log"
@@ -196,3 +197,11 @@ def read_quarantine(spark: SparkSession, lake_root: str, services: Iterable[str]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("service_type", "source_file", "route_value", "Date", "Location", "Incident")
+
+
+def ingest_workbooks(spark: SparkSession, workbook_dir: str, service: str, lake_root: str,
+                     years: Iterable[int] | None = None, resume: bool = False) -> None:
+    """Decode one service's downloaded workbooks on the executors and land their rows."""
+    spec = FEEDS[service]
+    ingest_feed(spark, read_workbooks(spark, workbook_dir, spec.schema), spec, lake_root,
+                years, resume=resume)
