@@ -17,8 +17,10 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[4]", app_name="delaylens-tests",
-                            conf={"spark.sql.shuffle.partitions": "8"})
+                            conf={"spark.sql.shuffle.partitions": "8",
+                                  "spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     if not (session.sparkContext.getCheckpointDir() or session.conf.get("spark.checkpoint.dir", None)):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
