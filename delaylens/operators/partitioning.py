@@ -1,0 +1,17 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_evenly(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's task slots when they arrive in fewer partitions.
+
+    Meant for rows that are cached and passed over several times: a narrow
+    input (one large file, say) would otherwise keep every pass in a few
+    tasks.  Input already split into at least as many partitions as there
+    are task slots is returned unchanged, so large inputs are never shuffled.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

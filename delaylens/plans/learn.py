@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.functions import hour_of_day, unified_direction
+from delaylens.operators.partitioning import spread_evenly
 
 LONG_DELAY_MINUTES = 30
 CATEGORICAL = ["service_type", "f_cause", "f_hour", "f_weekday", "f_month", "f_direction", "f_place"]
@@ -38,17 +39,6 @@ def _features(road: DataFrame) -> DataFrame:
     )
 
 
-def spread_evenly(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's task slots when they arrive in fewer partitions.
-
-    The training rows are passed over several times (index building, model
-    fit), so they are cached evenly spread.  Input already split into at
-    least as many partitions as there are task slots is left as it is.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
 def long_delay_classifier(road: DataFrame, split_date: str = "2023-01-01",
                           minutes: int = LONG_DELAY_MINUTES, smoothing: float = 1.0) -> DataFrame:
     """Score incidents dated on or after ``split_date`` with a model fitted on earlier ones.
