@@ -158,12 +158,15 @@ def stored_counts(spark: SparkSession, lake_root: str, services: Iterable[str])
 
 
 def lake_scan(spark: SparkSession, lake_root: str, service: str,
-              years: Iterable[int] | None = None) -> DataFrame:
+              years: Iterable[int] | None = None, tolerate_drift: bool = False) -> DataFrame:
     """Every stored row of one service with its sheet ``year``, without ``source_file``.
 
     Only ``year=`` partition folders are read, so the code sheet stored in
     the subway folder never appears among incidents.  Restricting ``years``
-    prunes partitions.
+    prunes partitions.  With ``tolerate_drift``, each year's files are read
+    with their own column types and cast to the declared ones before the
+    years are combined, for lakes where a column was stored as ``double``
+    one year and ``bigint`` the next.
     """
     spec = FEEDS[service]
     base = feed_path(lake_root, spec)
@@ -174,9 +177,30 @@ def lake_scan(spark: SparkSession, lake_root: str, service: str,
         rows = spark.createDataFrame([], schema)
     if years is not None:
         rows = rows.where(F.col("year").isin([int(y) for y in years]))
+    if tolerate_drift:
+        rows = _scan_years_separately(spark, rows, base, schema)
     return rows.drop("source_file")
 
 
+def _scan_years_separately(spark: SparkSession, rows: DataFrame, base: str,
+                           schema: StructType) -> DataFrame:
+    folders = sorted({f.rsplit("/", 1)[0] for f in rows.inputFiles()})
+    if not folders:
+        return rows
+    parts = []
+    for folder in folders:
+        year = int(folder.rsplit("year=", 1)[1])
+        found = spark.read.parquet(folder)
+        parts.append(found.select(
+            *[(F.col(f.name).try_cast(f.dataType) if f.name in found.columns
+               else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields if f.name != "year"],
+            F.lit(year).alias("year")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def store_code_sheet(sheet: DataFrame, lake_root: str) -> str:
     """Store the code sheet unfiltered beside the subway incidents; returns its path."""
     path = code_sheet_path(lake_root)

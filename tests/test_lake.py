@@ -86,3 +86,20 @@ def test_schema_mismatch_stops_the_load(spark, odd, scratch):
     with pytest.raises(FeedSchemaError):
         lake.ingest_feed(spark, broken, FEEDS["bus"], scratch)
     assert not os.path.exists(f"{scratch}/bus_delay_data")
+
+
+def test_drift_tolerant_scan_reads_years_stored_with_other_types(spark, odd, scratch):
+    _, feeds = _feeds(spark, odd)
+    lake.ingest_feeds(spark, {"bus": feeds["bus"]}, scratch)
+    # a year stored by an older writer with delay minutes as double
+    drifted = (lake.stored_rows(feeds["bus"], FEEDS["bus"]).where(F.col("year") == 2021)
+               .withColumn("min_delay", F.col("min_delay").cast("double")).drop("year"))
+    drifted.write.mode("overwrite").parquet(f"{scratch}/bus_delay_data/year=2021")
+    plain = lake.lake_scan(spark, scratch, "bus")
+    with pytest.raises(Exception):
+        plain.agg(F.sum("min_delay")).collect()
+    tolerant = lake.lake_scan(spark, scratch, "bus", tolerate_drift=True)
+    assert dict(tolerant.dtypes)["min_delay"] == "bigint"
+    expected = lake.stored_rows(feeds["bus"], FEEDS["bus"]).drop("source_file")
+    assert tolerant.exceptAll(expected.select(*tolerant.columns)).count() == 0
+    assert expected.select(*tolerant.columns).exceptAll(tolerant).count() == 0
