@@ -97,13 +97,14 @@ def delay_code_lookup(code_sheet: DataFrame, null_safe: bool = False) -> DataFra
     return stacked.where(F.col("Delay_Code").isNotNull())
 
 
-def subway_delays(subway_raw: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Subway incidents decoded against the lookup (inner join on the exact code).
+def subway_delays(subway_raw: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    """Subway incidents decoded against the lookup on the exact code.
 
-    Rows with unknown or NULL codes are lost; a code listed twice in the
-    lookup yields two rows.
+    With the default inner join, rows with unknown or NULL codes are lost;
+    ``how="left"`` keeps them with NULL code and description.  A code listed
+    twice in the lookup yields two rows either way.
     """
-    decoded = lookup_join(subway_delays_undecoded(subway_raw), lookup, "Code", "Delay_Code")
+    decoded = lookup_join(subway_delays_undecoded(subway_raw), lookup, "Code", "Delay_Code", how=how)
     return decoded.select(*SUBWAY_COLUMNS)
 
 

@@ -87,6 +87,9 @@ def test_lookup_header_filter_and_join_fanout(spark):
         "min_gap bigint, bound string, line string, vehicle bigint")
     decoded = sorted(r["Delay_Code"] for r in tables.subway_delays(subway, tables.delay_code_lookup(sheet)).collect())
     assert decoded == ["A", "A", "X"]
+    kept = tables.subway_delays(subway, tables.delay_code_lookup(sheet), how="left")
+    assert sorted((c is None, c) for c in (r["Delay_Code"] for r in kept.collect())) == [
+        (False, "A"), (False, "A"), (False, "X"), (True, None), (True, None)]
 
 
 def test_bag_operators_and_overlap_counts(spark):
