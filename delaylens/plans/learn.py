@@ -24,6 +24,12 @@ from delaylens.operators.partitioning import spread_evenly
 
 LONG_DELAY_MINUTES = 30
 CATEGORICAL = ["service_type", "f_cause", "f_hour", "f_weekday", "f_month", "f_direction", "f_place"]
+# A place gets its own category only with this share of the training rows
+# (and at least MIN_PLACE_ROWS of them), so there are at most 10,000 place
+# categories however many places the data names; rarer places share one.
+MIN_PLACE_SHARE = 1e-4
+MIN_PLACE_ROWS = 20
+OTHER_PLACE = "(other)"
 
 
 def _features(road: DataFrame) -> DataFrame:
@@ -53,9 +59,19 @@ def long_delay_classifier(road: DataFrame, split_date: str = "2023-01-01",
     rows = rows.withColumn("label", F.col("Min Delay") >= minutes).withColumn(
         "target", F.col("label").cast("double"))
     split = F.lit(split_date).cast("date")
-    train = spread_evenly(rows.where(F.col("Date") < split).select(*CATEGORICAL, "target"))
+    history = rows.where(F.col("Date") < split)
+    place_counts = history.groupBy("f_place").agg(F.count(F.lit(1)).alias("n"))
+    support = F.greatest(F.lit(MIN_PLACE_ROWS), F.lit(MIN_PLACE_SHARE) * history.agg(F.count(F.lit(1))).scalar())
+    kept_places = place_counts.where(F.col("n") >= support).select("f_place", F.lit(True).alias("kept"))
+
+    def common_places(df: DataFrame) -> DataFrame:
+        joined = df.join(kept_places, "f_place", "left")
+        return joined.withColumn("f_place", F.when(F.col("kept"), F.col("f_place"))
+                                 .otherwise(F.lit(OTHER_PLACE))).drop("kept")
+
+    train = spread_evenly(common_places(history).select(*CATEGORICAL, "target"))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    test = rows.where(F.col("Date") >= split)
+    test = common_places(rows.where(F.col("Date") >= split))
     indexed = [f"{c}_ix" for c in CATEGORICAL]
     encoded = [f"{c}_oh" for c in CATEGORICAL]
     stages = [
