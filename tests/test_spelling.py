@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import functions as F
 
 from delaylens.operators.components import connected_components
 from delaylens.plans import spelling
