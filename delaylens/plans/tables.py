@@ -112,7 +112,7 @@ def road_delays(bus: DataFrame, streetcar: DataFrame, suffix: str = GEOCODE_SUFF
     """Bus and streetcar on their shared columns, tagged, with geocodable locations.
 
     ``suffix`` is appended to every location (', Toronto' by default; the
-    exploratory variant used ', Ontario').
+    exploratory road table uses ', Ontario').
     """
     road = align_and_tag([(bus, "bus"), (streetcar, "streetcar")], order_from=streetcar)
     return road.withColumn("Location", append_suffix(F.col("Location"), suffix))
