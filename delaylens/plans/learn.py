@@ -52,40 +52,43 @@ def long_delay_classifier(road: DataFrame, split_date: str = "2023-01-01",
     Returns one row per scored incident with its label (delay of at least
     ``minutes``) and the predicted probability of that label.  Only the
     model's columns of the training rows are kept in memory (spilling to
-    disk) while the index building and the model fit pass over them; they
-    are released once the model is fitted.
+    disk) while the place counts, the index building and the model fit pass
+    over them; they are released once the model is fitted.  The set of
+    places with their own category (at most 10,000 rows) is checkpointed,
+    so scoring does not recompute it.
     """
     rows = _features(road.where(F.col("Date").isNotNull() & F.col("Min Delay").isNotNull()))
     rows = rows.withColumn("label", F.col("Min Delay") >= minutes).withColumn(
         "target", F.col("label").cast("double"))
     split = F.lit(split_date).cast("date")
-    history = rows.where(F.col("Date") < split)
-    place_counts = history.groupBy("f_place").agg(F.count(F.lit(1)).alias("n"))
-    support = F.greatest(F.lit(MIN_PLACE_ROWS), F.lit(MIN_PLACE_SHARE) * history.agg(F.count(F.lit(1))).scalar())
-    kept_places = place_counts.where(F.col("n") >= support).select("f_place", F.lit(True).alias("kept"))
-
-    def common_places(df: DataFrame) -> DataFrame:
-        joined = df.join(kept_places, "f_place", "left")
-        return joined.withColumn("f_place", F.when(F.col("kept"), F.col("f_place"))
-                                 .otherwise(F.lit(OTHER_PLACE))).drop("kept")
-
-    train = spread_evenly(common_places(history).select(*CATEGORICAL, "target"))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    test = common_places(rows.where(F.col("Date") >= split))
-    indexed = [f"{c}_ix" for c in CATEGORICAL]
-    encoded = [f"{c}_oh" for c in CATEGORICAL]
-    stages = [
-        StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep",
-                      stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded, outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="target", modelType="bernoulli",
-                   smoothing=smoothing),
-    ]
+    history = spread_evenly(rows.where(F.col("Date") < split).select(*CATEGORICAL, "target"))
+    history = history.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = Pipeline(stages=stages).fit(train)
+        place_counts = history.groupBy("f_place").agg(F.count(F.lit(1)).alias("n"))
+        support = F.greatest(F.lit(MIN_PLACE_ROWS),
+                             F.lit(MIN_PLACE_SHARE) * history.agg(F.count(F.lit(1))).scalar())
+        kept_places = (place_counts.where(F.col("n") >= support)
+                       .select("f_place", F.lit(True).alias("kept")).checkpoint())
+
+        def common_places(df: DataFrame) -> DataFrame:
+            joined = df.join(kept_places, "f_place", "left")
+            return joined.withColumn("f_place", F.when(F.col("kept"), F.col("f_place"))
+                                     .otherwise(F.lit(OTHER_PLACE))).drop("kept")
+
+        indexed = [f"{c}_ix" for c in CATEGORICAL]
+        encoded = [f"{c}_oh" for c in CATEGORICAL]
+        stages = [
+            StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep",
+                          stringOrderType="frequencyDesc"),
+            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+            VectorAssembler(inputCols=encoded, outputCol="features"),
+            NaiveBayes(featuresCol="features", labelCol="target", modelType="bernoulli",
+                       smoothing=smoothing),
+        ]
+        model = Pipeline(stages=stages).fit(common_places(history))
     finally:
-        train.unpersist()
+        history.unpersist()
+    test = common_places(rows.where(F.col("Date") >= split))
     scored = model.transform(test)
     return scored.select("service_type", "Date", "Time", "Location", "Incident", "label",
                          vector_to_array("probability")[1].alias("probability"))
