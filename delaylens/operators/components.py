@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylens.session import shared_dir
+
 
 def _canonical(edges: DataFrame) -> DataFrame:
     """Undirected edges as (a, b) with a < b, no self loops, no repeats."""
@@ -47,6 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``.
     """
+    shared_dir(edges.sparkSession)
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from delaylens.functions import hour_of_day, unified_direction
 from delaylens.operators.partitioning import spread_evenly
+from delaylens.session import shared_dir
 
 LONG_DELAY_MINUTES = 30
 CATEGORICAL = ["service_type", "f_cause", "f_hour", "f_weekday", "f_month", "f_direction", "f_place"]
@@ -57,6 +58,7 @@ def long_delay_classifier(road: DataFrame, split_date: str = "2023-01-01",
     places with their own category (at most 10,000 rows) is checkpointed,
     so scoring does not recompute it.
     """
+    shared_dir(road.sparkSession)
     rows = _features(road.where(F.col("Date").isNotNull() & F.col("Min Delay").isNotNull()))
     rows = rows.withColumn("label", F.col("Min Delay") >= minutes).withColumn(
         "target", F.col("label").cast("double"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from delaylens.functions import spelling_normal_form
 from delaylens.operators.components import connected_components
+from delaylens.session import shared_dir
 
 MIN_LENGTH = 8
 
@@ -54,6 +55,7 @@ def spelling_links(forms: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
 def location_spelling_groups(spellings: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """(Location, group_id, group_size) for every distinct non-NULL spelling."""
+    shared_dir(spellings.sparkSession)
     spelled = (spellings.where(F.col("Location").isNotNull()).distinct()
                .withColumn("nf", spelling_normal_form(F.col("Location")))).checkpoint()
     forms = spelled.select("nf").distinct().checkpoint()

@@ -42,7 +42,9 @@ def build_session(master: str | None = None, app_name: str = "delaylens",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for job output, from ``spark.checkpoint.dir``.
+    """The shared folder for job output and checkpoints, from ``spark.checkpoint.dir``.
+
+    Call it before ``DataFrame.checkpoint()`` so the checkpoint folder is known.
 
     On a local-mode session without one, a fresh folder is made and set as
     the checkpoint folder, since there the local disk is the only disk.  On
