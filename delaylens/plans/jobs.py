@@ -582,3 +582,8 @@ def code_usage_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_direction_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents, delay and share per bus route and folded direction."""
     return reports.route_direction_balance(DelayTables(spark, tables_dir).bus)
+
+
+def delay_severity_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, delay and share per service and delay band."""
+    return reports.delay_severity_bands(DelayTables(spark, tables_dir).all)

@@ -350,3 +350,24 @@ def route_direction_balance(bus: DataFrame) -> DataFrame:
            .agg(incidents(), total_delay()))
     route_total = F.sum("incidents").over(Window.partitionBy("Bus_Route"))
     return per.withColumn("route_share", F.col("incidents") / route_total)
+
+
+# Upper bounds (minutes, inclusive) and names of the delay bands.
+DELAY_BANDS = [(0, "0"), (10, "1-10"), (30, "11-30"), (60, "31-60")]
+LONGEST_BAND = "over 60"
+
+
+def delay_severity_bands(all_delays: DataFrame) -> DataFrame:
+    """Incidents, delay and incident share per service and delay band.
+
+    The "0" band also holds the rare negative delays; rows without a delay
+    form a NULL band; a service's shares sum to 1.
+    """
+    d = F.col(DELAY)
+    band = None
+    for upper, name in DELAY_BANDS:
+        band = F.when(d <= upper, name) if band is None else band.when(d <= upper, name)
+    band = band.when(d.isNotNull(), LONGEST_BAND)
+    per = all_delays.groupBy("service_type", band.alias("band")).agg(incidents(), total_delay())
+    share = F.col("incidents") / F.sum("incidents").over(Window.partitionBy("service_type"))
+    return per.withColumn("incident_share", share)
