@@ -587,3 +587,8 @@ def route_direction_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delay_severity_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents, delay and share per service and delay band."""
     return reports.delay_severity_bands(DelayTables(spark, tables_dir).all)
+
+
+def route_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents and delay per bus route and hour of day."""
+    return reports.route_hour_heatmap(DelayTables(spark, tables_dir).bus)

@@ -371,3 +371,9 @@ def delay_severity_bands(all_delays: DataFrame) -> DataFrame:
     per = all_delays.groupBy("service_type", band.alias("band")).agg(incidents(), total_delay())
     share = F.col("incidents") / F.sum("incidents").over(Window.partitionBy("service_type"))
     return per.withColumn("incident_share", share)
+
+
+def route_hour_heatmap(bus: DataFrame) -> DataFrame:
+    """Incidents and delay per bus route and hour of day (NULL hour for unreadable times)."""
+    return (bus.groupBy("Bus_Route", hour_of_day(F.col("Time")).alias("hour"))
+            .agg(*delay_measures()))
