@@ -124,11 +124,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, id_col:
     label, or a vector that is null, zero, holds a null or non-finite
     component or is not as long as the longest, is linked with nothing.
     Repeated rows count as copies of one another.  Ids must be whole
-    numbers; other columns are not read, and an empty table gives no rows.
+    numbers, and a row without one gets the result of its copies; other columns are not read, and an empty table gives no rows.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
                           F.when(usable(vector_col), F.col(vector_col).cast("array<double>")).alias("vector"))
-    good = rows.where("label is not null and vector is not null")
+    good = rows.where("id is not null and label is not null and vector is not null")
     width = good.agg(F.max(F.size("vector"))).first()[0] or 1
     distinct = stored(good.where(F.size("vector") == width).groupBy("label", "vector")
                       .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies")), "vectors")

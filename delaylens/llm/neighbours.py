@@ -109,13 +109,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, conf
 
     The row with the query's own id is no candidate.  Equal scores rank by
     id.  Vectors that are null, zero, hold a null or non-finite component or
-    are not as long as the longest take no part.  A repeated row is a
+    are not as long as the longest take no part, nor do rows without an id.  A repeated row is a
     candidate each time; ids must be whole numbers.  An empty table gives no
     rows, and other columns are not read.
     """
-    good = vectors.where(usable(vector_col)).select(F.col(id_col).cast("long").alias("id"),
+    good = vectors.where(usable(vector_col) & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"),
                                                     F.col(vector_col).cast("array<double>").alias("vector"))
-    asked = queries.where(usable(vector_col)).select(F.col(id_col).cast("long").alias("id"),
+    asked = queries.where(usable(vector_col) & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"),
                                                      F.col(vector_col).cast("array<double>").alias("vector"))
     size = good.agg(F.count(F.lit(1)), F.max(F.size("vector")), F.sqrt(F.max(F.expr(
         "aggregate(vector, 0d, (s, x) -> s + x * x)")))).first()
