@@ -32,7 +32,7 @@ from delaylens.operators.storing import stored
 
 GRAM = 24
 #: Bytes of text that a task indexes at a time.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 _BASE = 0x5851F42D4C957F2D
 _VALUES = np.random.default_rng(11).integers(1, 2**63, 256).astype(np.uint64)
 
