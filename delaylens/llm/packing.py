@@ -30,7 +30,7 @@ from delaylens.llm.numbering import numbered
 from delaylens.operators.storing import stored
 
 #: Documents tokenized at a time, and words whose ids a task remembers.
-SLICE_ROWS, KNOWN_WORDS = 2_500, 400_000
+SLICE_ROWS, KNOWN_WORDS = 2_500, 800_000
 
 
 @lru_cache(maxsize=2)
