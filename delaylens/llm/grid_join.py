@@ -37,7 +37,7 @@ def _principal(vectors: DataFrame, rows: int, width: int) -> np.ndarray:
     sample = vectors.sample(min(1.0, SAMPLE_ROWS / max(rows, 1)), seed=1).limit(2 * SAMPLE_ROWS).toPandas()
     points = matrix(sample.vector) if len(sample) else np.eye(width)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    return np.linalg.eigh(np.cov(points.T).reshape(width, width))[1][:, ::-1][:, :BOX_AXES]
+    return np.linalg.eigh(points.T @ points)[1][:, ::-1][:, :BOX_AXES]
 
 
 def _blocks(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:

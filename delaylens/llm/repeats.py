@@ -158,8 +158,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 2, id_col:
     text = F.encode(F.coalesce(text_col, F.lit("")), "UTF-8")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
     long_enough = texts.where((F.octet_length("text") >= length) & F.col("id").isNotNull())
-    bounds = docs.select(F.col(id_col).cast("double").alias("id")).approxQuantile(
-        "id", [i / batches for i in range(1, batches)], 0.01)
+    # equal shares of the ids, which a small sketch tells well enough
+    shares = [i / batches for i in range(1, batches)]
+    bounds = sorted(long_enough.agg(F.percentile_approx("id", shares, 1_000)).first()[0] or []) if shares else []
     index, found = RepeatIndex(length), None
     for low, high in zip([None, *bounds], [*bounds, None]):
         batch = long_enough if low is None else long_enough.where(F.col("id") > low)
