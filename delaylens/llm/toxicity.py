@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled texts that a model is fitted on at most; more are thinned by a hash of their id.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 FEATURES = 1 << 20
 #: Terms of one kind, any of which may stand for another.
 IDENTITY_TERMS = [
@@ -88,9 +88,11 @@ def fit(texts: DataFrame, penalty: float = 1.0, fairness: float = 10.0, steps: i
 
     def matrix(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         sizes = column.map(len)
-        return np.repeat(np.arange(len(column)), sizes), np.concatenate([*column, []]).astype(np.int64)
+        slots = np.concatenate([np.empty(0, np.int32), *column]).astype(np.int32)
+        return np.repeat(np.arange(len(column), dtype=np.int32), sizes), slots
 
-    row, slot = matrix(rows.own)
+    pairs = rows[rows.other.notna()].copy()
+    row, slot = matrix(rows.pop("own"))
     seen = np.bincount(slot, minlength=FEATURES)
     in_toxic = np.bincount(slot, toxic[row], FEATURES)
     telling = np.log((in_toxic + 1) / (n_toxic + 2)) - np.log((seen - in_toxic + 1) / (n - n_toxic + 2))
@@ -98,7 +100,6 @@ def fit(texts: DataFrame, penalty: float = 1.0, fairness: float = 10.0, steps: i
     used = telling[slot] != 0
     row, slot = row[used], slot[used]
     # the change a swap makes: features of the text less those of its counterfactual
-    pairs = rows[rows.other.notna()]
     (row_a, slot_a), (row_b, slot_b) = matrix(pairs.own), matrix(pairs.other)
     pair, moved = np.concatenate([row_a, row_b]), np.concatenate([slot_a, slot_b])
     sign = np.repeat([1.0, -1.0], [len(row_a), len(row_b)]) * telling[moved]
