@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CLOCK_24H = r"^\d{1,2}:[0-5]\d$"
-CLOCK_12H = r"^\d{1,2}:[0-5]\d:[0-5]\d [AaPp][Mm]$"
+CLOCK_24H = r"\A\d{1,2}:[0-5]\d\z"
+CLOCK_12H = r"\A\d{1,2}:[0-5]\d:[0-5]\d [AaPp][Mm]\z"
 
 
 def hour_of_day(c: Column) -> Column:

@@ -46,8 +46,9 @@ def distinct_locations_approx(road: DataFrame, lg_k: int = HLL_LG_K) -> DataFram
 def distinct_vehicles_approx(bus: DataFrame, streetcar: DataFrame, subway_undecoded: DataFrame,
                              lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct known vehicles (not NULL, not 0) per service."""
-    rows = fleet_rows(bus, streetcar, subway_undecoded)
-    return (rows.where(F.col("vehicle") != 0).groupBy("service_type")
+    # unknown numbers become NULL, so that a service with no others still has its row
+    rows = fleet_rows(bus, streetcar, subway_undecoded).withColumn("vehicle", F.nullif("vehicle", F.lit(0)))
+    return (rows.groupBy("service_type")
             .agg(approx_distinct("vehicle", lg_k).alias("distinct_vehicles")))
 
 

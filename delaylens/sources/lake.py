@@ -27,6 +27,7 @@ from pyspark.sql.utils import AnalysisException
 
 from delaylens.functions import file_year, is_numeric
 from delaylens.plans.quality import non_numeric_route_rows, require_schema
+from delaylens.sources.paths import is_folder
 from delaylens.sources.raw import CODE_SHEET_SCHEMA, FEEDS, SUBWAY, FeedSpec
 from delaylens.sources.workbook import read_workbooks
 
@@ -166,8 +167,11 @@ def lake_scan(spark: SparkSession, lake_root: str, service: str,
     prunes partitions.  With ``tolerate_drift``, each year's files are read
     with their own column types and cast to the declared ones before the
     years are combined, for lakes where a column was stored as ``double``
-    one year and ``bigint`` the next.
+    one year and ``bigint`` the next.  A lake that does not exist is an error;
+    a service without data in an existing lake has no rows.
     """
+    if not is_folder(spark, lake_root):
+        raise FileNotFoundError(f"there is no lake at {lake_root}")
     spec = FEEDS[service]
     base = feed_path(lake_root, spec)
     schema = StructType(list(spec.schema.fields) + [StructField("year", IntegerType(), True)])
@@ -216,7 +220,12 @@ def read_code_sheet(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, lake_root: str, services: Iterable[str]) -> DataFrame:
     """Rows set aside at ingest, with their origin."""
-    parts = [spark.read.parquet(quarantine_path(lake_root, FEEDS[s])).drop("year") for s in services]
+    def rows(spec: FeedSpec) -> DataFrame:
+        # the declared columns, as a feed may have had nothing to set aside
+        schema = non_numeric_route_rows(spec, spark.createDataFrame([], spec.schema)).schema
+        return spark.read.schema(schema).parquet(quarantine_path(lake_root, spec))
+
+    parts = [rows(FEEDS[s]) for s in services]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

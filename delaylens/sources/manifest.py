@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A sheet link's last path segment ends in '-data-<digits>.xlsx'.
-SHEET_LINK_PATTERN = r"[^/]*-data-(\d+)\.xlsx$"
-SHEET_YEAR_PATTERN = r"-data-(\d+)\.xlsx$"
+SHEET_LINK_PATTERN = r"[^/]*-data-(\d+)\.xlsx\z"
+SHEET_YEAR_PATTERN = r"-data-(\d+)\.xlsx\z"
 # The resource id sits between 'resource/' and the next '/download/'.
 RESOURCE_ID_PATTERN = r"resource/(.*?)/download/"
 

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylens.sources.paths import is_folder
 from delaylens.sources.raw import FEEDS
 
 
@@ -29,9 +30,14 @@ def stream_feed(spark: SparkSession, folder: str, service: str, file_glob: str |
 
 def stream_landed_tables(spark: SparkSession, tables_dir: str, services: list[str],
                          max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
-    """Stream the landed ``<table>.parquet`` files of the given services."""
-    return {s: stream_feed(spark, tables_dir, s, f"{FEEDS[s].raw_table}.parquet",
-                           max_files_per_trigger) for s in services}
+    """Stream the landed ``<table>.parquet`` of the given services, each one file or a folder of parts."""
+    def stream(service: str) -> DataFrame:
+        name = f"{FEEDS[service].raw_table}.parquet"
+        if is_folder(spark, f"{tables_dir}/{name}"):
+            return stream_feed(spark, f"{tables_dir}/{name}", service, None, max_files_per_trigger)
+        return stream_feed(spark, tables_dir, service, name, max_files_per_trigger)
+
+    return {s: stream(s) for s in services}
 
 
 def publish_epochs(out_path: str) -> Callable[[DataFrame, int], None]:

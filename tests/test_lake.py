@@ -103,3 +103,14 @@ def test_drift_tolerant_scan_reads_years_stored_with_other_types(spark, odd, scr
     expected = lake.stored_rows(feeds["bus"], FEEDS["bus"]).drop("source_file")
     assert tolerant.exceptAll(expected.select(*tolerant.columns)).count() == 0
     assert expected.select(*tolerant.columns).exceptAll(tolerant).count() == 0
+
+
+def test_a_missing_lake_is_an_error(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        lake.lake_scan(spark, f"{scratch}/no-such-lake", "bus")
+
+
+def test_a_feed_with_nothing_set_aside_reads_as_no_rows(spark, odd, scratch):
+    clean = DelayTables(spark, odd).bus_raw.where("route = '52'")
+    lake.ingest_feeds(spark, {"bus": clean}, scratch)
+    assert lake.read_quarantine(spark, scratch, ["bus"]).count() == 0

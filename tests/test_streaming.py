@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from delaylens.plans import reports
 from delaylens.plans.jobs import DelayTables
 from delaylens.streaming import daily_counts, hotspot_alerts, monthly_totals
-from delaylens.streaming.feeds import stream_feed
+from delaylens.streaming.feeds import stream_feed, stream_landed_tables
 
 
 def _split_streams(spark, t, scratch, parts=4):
@@ -78,3 +78,16 @@ def test_restart_from_checkpoint_adds_only_new_files(spark, odd, scratch):
     got = run()
     want = reports.delay_by_month(t.all)
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_tables_stream_alike_as_one_file_and_as_a_folder(spark, odd, scratch):
+    t = DelayTables(spark, odd)
+    t.bus_raw.repartition(3).write.parquet(f"{scratch}/bus_delay_raw.parquet")
+    counts = []
+    for at, folder in enumerate((odd, scratch)):
+        stream = stream_landed_tables(spark, folder, ["bus"])["bus"]
+        query = (stream.writeStream.format("memory").queryName(f"landed_{at}")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        counts.append(spark.table(f"landed_{at}").count())
+    assert counts == [t.bus_raw.count()] * 2
