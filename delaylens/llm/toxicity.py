@@ -98,21 +98,28 @@ def fit(texts: DataFrame, penalty: float = 1.0, fairness: float = 10.0, steps: i
     telling = np.log((in_toxic + 1) / (n_toxic + 2)) - np.log((seen - in_toxic + 1) / (n - n_toxic + 2))
     telling[seen < least] = 0
     used = telling[slot] != 0
-    row, slot = row[used], slot[used]
+    # counting needs whole machine words; converted once, and one buffer serves all steps
+    row, slot = row[used].astype(np.intp), slot[used].astype(np.intp)
+    del used
     # the change a swap makes: features of the text less those of its counterfactual
     (row_a, slot_a), (row_b, slot_b) = matrix(pairs.own), matrix(pairs.other)
     pair, moved = np.concatenate([row_a, row_b]), np.concatenate([slot_a, slot_b])
     sign = np.repeat([1.0, -1.0], [len(row_a), len(row_b)]) * telling[moved]
-    value = telling[slot]
+    value, part = telling[slot], np.empty(len(slot))
+
+    def spread(source: np.ndarray, at: np.ndarray) -> np.ndarray:
+        np.take(source, at, out=part, mode="clip")
+        return np.multiply(part, value, out=part)
+
     own, bias = np.zeros(FEATURES), weights[-1]
     speed, speed_bias = np.zeros(FEATURES), 0.0
     # no direction curves more than this, so the steps below cannot diverge
-    curve = (0.25 * np.bincount(row, value**2, n).sum() + penalty
-             + fairness * np.bincount(pair, sign**2, max(len(pairs), 1)).sum())
+    curve = (0.25 * np.dot(value, value) + penalty
+             + fairness * np.dot(sign, sign))
     for _ in range(steps):
-        score = 1 / (1 + np.exp(-(np.bincount(row, own[slot] * value, n) + bias)))
+        score = 1 / (1 + np.exp(-(np.bincount(row, spread(own, slot), n) + bias)))
         change = np.bincount(pair, own[moved] * sign, max(len(pairs), 1))
-        slope = (np.bincount(slot, (score - toxic)[row] * value, FEATURES) + penalty * own
+        slope = (np.bincount(slot, spread(score - toxic, row), FEATURES) + penalty * own
                  + fairness * np.bincount(moved, change[pair] * sign, FEATURES))
         speed = 0.9 * speed - slope / curve
         speed_bias = 0.9 * speed_bias - (score - toxic).mean()
