@@ -76,9 +76,20 @@ def fit(texts: DataFrame, penalty: float = 1.0, fairness: float = 10.0, steps: i
             yield pd.DataFrame({"toxic": rows.toxic, "own": _features(rows.text),
                                 "other": _features(other.fillna("")).where(other.notna(), None)})
 
-    rows = (texts.where("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"),
-                                                  F.col("toxic").cast("int").alias("toxic"))
-            .mapInPandas(extract, "toxic int, own array<int>, other array<int>").toPandas())
+    def train(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"weights": [_trained(rows, penalty, fairness, steps, least).tobytes()]})
+
+    # one task fits the model, as the sample is bounded; only the weights come back
+    fitted = (texts.where("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"),
+                                                    F.col("toxic").cast("int").alias("toxic"))
+              .mapInPandas(extract, "toxic int, own array<int>, other array<int>")
+              .groupBy().applyInPandas(train, "weights binary").first())
+    if fitted is None:
+        return np.zeros(FEATURES + 1)
+    return np.frombuffer(fitted["weights"])
+
+
+def _trained(rows: pd.DataFrame, penalty: float, fairness: float, steps: int, least: int) -> np.ndarray:
     toxic = rows.toxic.to_numpy(float)
     n, n_toxic = len(rows), toxic.sum()
     weights = np.zeros(FEATURES + 1)
