@@ -5,9 +5,10 @@ gives each document a probability for every domain.  A document's rate is
 how often it should appear.  The rates are the least-squares fit of expected
 tokens per domain to the targets, found by projected gradient steps from one
 appearance each: every step moves rates along the gradient and lifts those
-that fall below the lower bound.  A step needs only the sums per domain, so
-it is one aggregation over a narrow table, and a document's rate follows
-from its probabilities and the sums of the steps so far.
+that fall below the lower bound.  The gradient is scaled by the tokens that
+domains share in rates above the bound, as only those can still fall.  A step
+needs only sums per domain, so it is one aggregation over a narrow table, and
+a document's rate follows from its probabilities and the steps so far.
 
 Everything is built from DataFrame and SQL functions and Spark's models.
 """
@@ -81,17 +82,28 @@ def mixing_rates(posteriors: DataFrame, targets: dict[str, float], least: float
     weights = np.array(list(targets.values()), float) / sum(targets.values())
     n = len(weights)
     part = [F.get("belongs", F.lit(i)) for i in range(n)]
-    # tokens shared by each pair of domains: how a slope in one moves the other
-    sums = posteriors.agg(*[F.sum(F.col("tokens") * part[i] * part[j]) for i in range(n) for j in range(n)],
-                          *[F.sum(F.col("tokens") * p) for p in part]).first()
-    shared = np.array([x or 0.0 for x in sums[:n * n]]).reshape(n, n)
-    totals = np.array([x or 0.0 for x in sums[n * n:]])
+
+    def sums(steps: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens per domain after ``steps``, and those that each pair of domains shares in movable rates."""
+        # a generated column, so that each rate is computed once and not in every sum
+        rated = posteriors.select("tokens", "belongs", F.explode(F.array(_rate(steps, n, least))).alias("rate"))
+        movable = F.when((F.col("rate") > least) | F.lit(not steps), F.col("tokens"))
+        found = rated.agg(*[F.sum(F.col("tokens") * p * F.col("rate")) for p in part],
+                          *[F.sum(movable * p * other) for p in part for other in part]).first()
+        found = np.array([x or 0.0 for x in found])
+        return found[:n], found[n:].reshape(n, n)
+
+    reached, shared = sums([])
+    totals = reached / max(1.0, least)
     size = totals.sum() if least < 1 else (totals / weights).max() * least
-    scale, steps, reached = np.linalg.pinv(shared, rcond=1e-9), [], totals * max(1.0, least)
-    while size and len(steps) < STEPS and np.abs(reached - weights * size).max() > tolerance * size:
-        steps.append([float(x) for x in scale @ (reached - weights * size)])
-        rate = _rate(steps, n, least)
-        reached = np.array(posteriors.agg(*[F.sum(F.col("tokens") * p * rate) for p in part]).first(), float)
+    steps, every, error = [], shared, np.abs(reached - weights * size).max()
+    while size and len(steps) < STEPS and error > tolerance * size:
+        steps.append([float(x) for x in np.linalg.pinv(shared, rcond=1e-9) @ (reached - weights * size)])
+        before = error
+        reached, shared = sums(steps)
+        error = np.abs(reached - weights * size).max()
+        if error >= before:
+            shared = every  # shorter steps, which cannot overshoot
     return posteriors.withColumn("rate", _rate(steps, n, least))
 
 
