@@ -58,12 +58,12 @@ def frequent_locations(road: DataFrame, share: float = 0.01) -> DataFrame:
     The per-location counts are a partial (map-side) aggregate whose size
     is the number of distinct places, not the number of incidents, so the
     counts are exact and the list has no false members or misses.  The
-    total is a scalar subquery counting the road rows; its scan reads only
-    the route columns the road table's filter needs, and no task ever holds
-    all locations (as a global window over the counts would).
+    total is a scalar subquery over the same counts, whose shuffle is reused,
+    and no task ever holds all locations (as a global window over the counts
+    would).
     """
     counts = road.groupBy("Location").agg(F.count(F.lit(1)).alias("est_incidents"))
-    total = road.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("est_incidents")).scalar()
     return (counts.where(F.col("Location").isNotNull()
                          & (F.col("est_incidents") >= F.lit(share) * total))
             .select("Location", "est_incidents"))

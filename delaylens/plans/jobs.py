@@ -128,18 +128,27 @@ def delay_code_lookup_null_safe(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Size of every derived table, including the code lookup."""
+    """Size of every derived table, including the code lookup; each raw table is read once."""
     t = DelayTables(spark, tables_dir)
-    named = [("bus_delays", t.bus), ("streetcar_delays", t.streetcar),
-             ("delay_code_lookup", t.lookup), ("subway_delays", t.subway),
-             ("subway_delays_undecoded", t.subway_undecoded), ("road_delays", t.road),
-             ("all_delays", t.all)]
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-             for n, df in named]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = F.count(F.lit(1))
+    # decoding gives a subway row as often as the lookup lists its code
+    codes = (t.subway_undecoded.groupBy("Code").agg(rows.alias("used"))
+             .join(t.lookup.groupBy("Delay_Code").agg(rows.alias("listed")),
+                   F.col("Code") == F.col("Delay_Code"), "full"))
+    decoded = codes.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in (
+        ("lookup", F.col("listed")), ("subway", F.col("used") * F.col("listed")), ("undecoded", F.col("used")))])
+
+    def shares(counted: DataFrame, column: str, *names: str) -> DataFrame:
+        return counted.select(F.explode(F.array(*map(F.lit, names))).alias("table_name"), F.col(column).alias("n"))
+
+    parts = [shares(t.bus.agg(rows.alias("n")), "n", "bus_delays", "road_delays", "all_delays"),
+             shares(t.streetcar.agg(rows.alias("n")), "n", "streetcar_delays", "road_delays", "all_delays"),
+             decoded.select(F.inline(F.array(*[
+                 F.struct(F.lit(name).alias("table_name"), F.col(column).alias("n")) for name, column in (
+                     ("delay_code_lookup", "lookup"), ("subway_delays", "subway"), ("all_delays", "subway"),
+                     ("subway_delays_undecoded", "undecoded"))])))]
+    return (parts[0].unionByName(parts[1]).unionByName(parts[2])
+            .groupBy("table_name").agg(F.sum("n").alias("row_count")))
 
 
 def nonzero_vehicle_buses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -465,9 +474,9 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
         finished.append("feed")
         return len(finished) > 1
 
-    lake.ingest_feeds(spark, feeds, root, resume=True, stop_requested=stop_after_first)
-    lake.ingest_feeds(spark, feeds, root, resume=True)
-    return lake.ingest_feeds(spark, feeds, root, resume=True)
+    lake.ingest_feeds(spark, feeds, root, load="nightly", stop_requested=stop_after_first)
+    lake.ingest_feeds(spark, feeds, root, load="nightly")
+    return lake.ingest_feeds(spark, feeds, root, load="nightly")
 
 
 def non_numeric_route_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

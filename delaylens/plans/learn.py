@@ -1,36 +1,28 @@
 """Models learned from past incidents: long-delay scoring and monthly forecasts.
 
 Both train on history only.  The classifier is a Spark ML pipeline:
-category indexes and one-hot encoding of what is known when an incident
-is reported (service, cause, hour, weekday, month, direction, place), then
-a Bernoulli naive Bayes model, whose fit is a single aggregation pass over
-the training rows.  The forecast is an aggregation over monthly counts.
+what is known when an incident is reported (service, cause, hour, weekday,
+month, direction, place) is hashed to a fixed number of features, so no
+vocabulary is gathered; then comes a Bernoulli naive Bayes model, whose fit
+is a single aggregation pass over the training rows.  The forecast is an aggregation over monthly counts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Binarizer, FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.functions import hour_of_day, unified_direction
-from delaylens.operators.partitioning import spread_evenly
-from delaylens.session import shared_dir
 
 LONG_DELAY_MINUTES = 30
 CATEGORICAL = ["service_type", "f_cause", "f_hour", "f_weekday", "f_month", "f_direction", "f_place"]
-# A place gets its own category only with this share of the training rows
-# (and at least MIN_PLACE_ROWS of them), so there are at most 10,000 place
-# categories however many places the data names; rarer places share one.
-MIN_PLACE_SHARE = 1e-4
-MIN_PLACE_ROWS = 20
-OTHER_PLACE = "(other)"
+FEATURES = 1 << 18
 
 
 def _features(road: DataFrame) -> DataFrame:
@@ -51,47 +43,22 @@ def long_delay_classifier(road: DataFrame, split_date: str = "2023-01-01",
     """Score incidents dated on or after ``split_date`` with a model fitted on earlier ones.
 
     Returns one row per scored incident with its label (delay of at least
-    ``minutes``) and the predicted probability of that label.  Only the
-    model's columns of the training rows are kept in memory (spilling to
-    disk) while the place counts, the index building and the model fit pass
-    over them; they are released once the model is fitted.  The set of
-    places with their own category (at most 10,000 rows) is checkpointed,
-    so scoring does not recompute it.
+    ``minutes``) and the predicted probability of that label.  The model also
+    learns from one blank incident of each kind, so that a history without
+    long delays, or without any incident, still gives probabilities.
     """
-    shared_dir(road.sparkSession)
     rows = _features(road.where(F.col("Date").isNotNull() & F.col("Min Delay").isNotNull()))
-    rows = rows.withColumn("label", F.col("Min Delay") >= minutes).withColumn(
-        "target", F.col("label").cast("double"))
+    rows = rows.withColumn("label", F.col("Min Delay") >= minutes)
     split = F.lit(split_date).cast("date")
-    history = spread_evenly(rows.where(F.col("Date") < split).select(*CATEGORICAL, "target"))
-    history = history.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        place_counts = history.groupBy("f_place").agg(F.count(F.lit(1)).alias("n"))
-        support = F.greatest(F.lit(MIN_PLACE_ROWS),
-                             F.lit(MIN_PLACE_SHARE) * history.agg(F.count(F.lit(1))).scalar())
-        kept_places = (place_counts.where(F.col("n") >= support)
-                       .select("f_place", F.lit(True).alias("kept")).checkpoint())
-
-        def common_places(df: DataFrame) -> DataFrame:
-            joined = df.join(kept_places, "f_place", "left")
-            return joined.withColumn("f_place", F.when(F.col("kept"), F.col("f_place"))
-                                     .otherwise(F.lit(OTHER_PLACE))).drop("kept")
-
-        indexed = [f"{c}_ix" for c in CATEGORICAL]
-        encoded = [f"{c}_oh" for c in CATEGORICAL]
-        stages = [
-            StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep",
-                          stringOrderType="frequencyDesc"),
-            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-            VectorAssembler(inputCols=encoded, outputCol="features"),
-            NaiveBayes(featuresCol="features", labelCol="target", modelType="bernoulli",
-                       smoothing=smoothing),
-        ]
-        model = Pipeline(stages=stages).fit(common_places(history))
-    finally:
-        history.unpersist()
-    test = common_places(rows.where(F.col("Date") >= split))
-    scored = model.transform(test)
+    blank = road.sparkSession.range(2).select(
+        *[F.lit(None).cast("string").alias(c) for c in CATEGORICAL], F.col("id").cast("double").alias("target"))
+    history = rows.where(F.col("Date") < split).select(*CATEGORICAL, F.col("label").cast("double").alias("target"))
+    model = Pipeline(stages=[
+        FeatureHasher(inputCols=CATEGORICAL, outputCol="hashed", numFeatures=FEATURES),
+        Binarizer(inputCol="hashed", outputCol="features", threshold=0.5),  # two categories may share a feature
+        NaiveBayes(featuresCol="features", labelCol="target", modelType="bernoulli", smoothing=smoothing),
+    ]).fit(history.unionByName(blank))
+    scored = model.transform(rows.where(F.col("Date") >= split))
     return scored.select("service_type", "Date", "Time", "Location", "Incident", "label",
                          vector_to_array("probability")[1].alias("probability"))
 

@@ -118,12 +118,20 @@ def service_month_pivot(all_delays: DataFrame,
 
 
 def delay_rollup(all_delays: DataFrame) -> DataFrame:
-    """Per service and month, per service, and overall totals in one table."""
-    rolled = (all_delays.rollup("service_type", month_start(F.col("Date")).alias("month"))
-              .agg(incidents(), total_delay(), F.grouping_id().alias("gid")))
+    """Per service and month, per service, and overall totals in one table.
+
+    The overall row is there even without incidents.
+    """
+    rows = all_delays.select("service_type", "Date", DELAY, F.lit(1).alias("counted"))
+    # a row that counts nothing, as a rollup of no rows has no total
+    blank = all_delays.sparkSession.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
+    rolled = (rows.unionByName(blank).rollup("service_type", month_start(F.col("Date")).alias("month"))
+              .agg(F.count("counted").alias("incidents"), total_delay(), F.grouping_id().alias("gid")))
     level = (F.when(F.col("gid") == 0, "service_month")
              .when(F.col("gid") == 1, "service").otherwise("all"))
-    return rolled.select(level.alias("level"), "service_type", "month", "incidents", "total_delay")
+    return (rolled.where((F.col("incidents") > 0) | (F.col("gid") == 3))
+            .select(level.alias("level"), "service_type", "month", "incidents", "total_delay"))
 
 
 # --- time series -------------------------------------------------------------
@@ -136,24 +144,22 @@ def monthly_counts(all_delays: DataFrame) -> DataFrame:
 
 def month_coverage_gaps(all_delays: DataFrame) -> DataFrame:
     """Months with no incidents between a service's first and last month."""
-    counts = monthly_counts(all_delays)
-    spans = counts.groupBy("service_type").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    every = spans.select(
-        "service_type",
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return every.join(counts, ["service_type", "month"], "left_anti")
+    following = F.lead("month").over(Window.partitionBy("service_type").orderBy("month"))
+    month = F.expr("INTERVAL 1 MONTH")
+    return (monthly_counts(all_delays).withColumn("next", following)
+            .where(F.col("next") > F.add_months("month", 1))
+            .select("service_type", F.explode(F.sequence(
+                F.add_months("month", 1), F.add_months("next", -1), month)).alias("month")))
 
 
 def monthly_change_vs_prior_year(all_delays: DataFrame) -> DataFrame:
     """Monthly incidents next to the same month one year earlier."""
-    counts = monthly_counts(all_delays)
-    prior = counts.select("service_type", F.add_months("month", 12).alias("month"),
-                          F.col("incidents").alias("prior_incidents"))
-    joined = counts.join(prior, ["service_type", "month"], "left")
+    year_before = (Window.partitionBy("service_type").orderBy(F.year("month") * 12 + F.month("month"))
+                   .rangeBetween(-12, -12))
     change = F.col("incidents") - F.col("prior_incidents")
-    return joined.select("service_type", "month", "incidents", "prior_incidents",
-                         change.alias("change"),
-                         (change / F.col("prior_incidents")).alias("change_ratio"))
+    return (monthly_counts(all_delays).withColumn("prior_incidents", F.max("incidents").over(year_before))
+            .select("service_type", "month", "incidents", "prior_incidents", change.alias("change"),
+                    (change / F.col("prior_incidents")).alias("change_ratio")))
 
 
 def daily_running_delay(all_delays: DataFrame) -> DataFrame:

@@ -5,22 +5,25 @@ Layout under a lake root::
     <service>_delay_data/year=<Y>/part-*.parquet     stored incident rows
     subway_delay_data/delay_codes/part-*.parquet      the code sheet, as its own object
     quarantine/<service>_delay_data/year=<Y>/         rows set aside for a bad route
-    _ingest_log/service=<s>/year=<Y>/                 one marker per completed service-year
+    _ingest_log/service=<s>/year=<Y>/                 which load finished the service-year, if any
 
 Writes use dynamic partition overwrite: only the sheet years present in a
 write are replaced, and Spark stages each job's files outside the visible
 partitions and moves them in at commit, so a reader never sees a
-partially written year.  A service-year is logged as complete only after
-its write has committed; an ingest started again with ``resume=True``
-skips logged years and redoes the rest, so any number of restarts ends
-with every year stored exactly once.
+partially written year.  A service-year is logged as unfinished before its
+write and as finished by its load afterwards; a load started again under the
+same name skips the years that it has finished and redoes the rest, so any
+number of restarts ends with every year stored exactly once, also in a lake
+that holds earlier loads.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -35,7 +38,7 @@ CODE_SHEET_FOLDER = "delay_codes"
 LOG_FOLDER = "_ingest_log"
 QUARANTINE_FOLDER = "quarantine"
 
-COUNT_SCHEMA = "service string, year int, rows bigint"
+LOG_SCHEMA = "load string, rows bigint, logged_at timestamp, service string, year int"
 
 
 def feed_path(lake_root: str, spec: FeedSpec) -> str:
@@ -67,95 +70,108 @@ def stored_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     return rows.withColumn("year", file_year(F.col("source_file")))
 
 
-def completed_years(spark: SparkSession, lake_root: str) -> dict[str, set[int]]:
-    """Service-years whose write has committed, from the ingest log."""
-    try:
-        log = spark.read.parquet(log_path(lake_root)).select("service", "year").distinct()
-    except AnalysisException:
+def completed_years(spark: SparkSession, lake_root: str, load: str) -> dict[str, set[int]]:
+    """Service-years that the load of this name has finished, from the ingest log."""
+    if not is_folder(spark, log_path(lake_root)):
         return {}
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_path(lake_root))
     done: dict[str, set[int]] = {}
-    for row in log.collect():
-        done.setdefault(row["service"], set()).add(int(row["year"]))
+    for row in log.where((F.col("load") == load) & F.col("year").isNotNull()).collect():
+        done.setdefault(row["service"], set()).add(row["year"])
     return done
 
 
-def _log_completed(spark: SparkSession, lake_root: str, counts: DataFrame) -> None:
-    marked = counts.withColumn("logged_at", F.current_timestamp())
-    _overwrite_years(marked.coalesce(1), log_path(lake_root), "service", "year")
+def _log_years(spark: SparkSession, lake_root: str, service: str, rows: Mapping[int | None, int],
+               load: str | None) -> None:
+    """Note each year's stored rows and the load that finished it (None: unfinished)."""
+    marks = [(load, n, service, year) for year, n in rows.items()]
+    marked = spark.createDataFrame(marks, "load string, rows bigint, service string, year int")
+    _overwrite_years(marked.withColumn("logged_at", F.current_timestamp()).coalesce(1),
+                     log_path(lake_root), "service", "year")
+
+
+def _clear_years(spark: SparkSession, path: str, schema: StructType, years: Iterable[int | None]) -> None:
+    """Replace years that have no rows any more, which a dynamic overwrite leaves as they were."""
+    for year in years:
+        folder = f"{path}/year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
+        if is_folder(spark, folder):
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
 
 
-def _year_filter(include: list[int] | None, exclude: list[int]):
-    year = F.col("year")
-    cond = F.lit(True)
+def _sheets_of(include: list[int] | None, exclude: list[int]) -> Column:
+    """Whether a row's sheet is of an included year and not of an excluded one."""
+    year = file_year(F.col("source_file"))
+    cond = ~F.coalesce(year.isin(exclude), F.lit(False))
     if include is not None:
-        cond = cond & year.isin(include)
-    if exclude:
-        cond = cond & ~year.isin(exclude)
+        # the plain text test is one that Parquet files can be pruned by
+        named = reduce(operator.or_, [F.col("source_file").contains(f"{y}.xlsx") for y in include])
+        cond = cond & named & year.isin(include)
     return cond
 
 
-def lake_counts(spark: SparkSession, lake_root: str, spec: FeedSpec,
-                include: list[int] | None = None, exclude: list[int] | None = None) -> DataFrame:
+def lake_counts(spark: SparkSession, lake_root: str, spec: FeedSpec) -> DataFrame:
     """Stored rows per sheet year of one service (reads only row counts)."""
-    rows = lake_scan(spark, lake_root, spec.service).where(_year_filter(include, exclude or []))
+    rows = lake_scan(spark, lake_root, spec.service)
     return rows.groupBy(F.lit(spec.service).alias("service"), "year").agg(
         F.count(F.lit(1)).alias("rows"))
 
 
 def ingest_feed(spark: SparkSession, raw: DataFrame, spec: FeedSpec, lake_root: str,
-                years: Iterable[int] | None = None, resume: bool = False,
+                years: Iterable[int] | None = None, load: str | None = None,
                 quarantine: bool = True) -> None:
     """Land one feed's sheet rows in the lake.
 
     The feed must match its declared schema (otherwise nothing is loaded).
-    Only ``years`` are loaded when given; with ``resume`` the years already
-    logged as complete are skipped.  Bus and streetcar rows whose route is
-    not a number are stored under the quarantine folder instead.  The
-    years written are logged once their files have committed.
+    Only ``years`` are loaded when given; one without rows in ``raw`` is
+    emptied.  With a name in ``load``, years that a load of this name has
+    finished are skipped.  Bus and streetcar rows whose route is not a number
+    are stored under the quarantine folder instead.
     """
     require_schema(spec.raw_table, spec.schema, raw)
-    exclude = sorted(completed_years(spark, lake_root).get(spec.service, set())) if resume else []
+    exclude = sorted(completed_years(spark, lake_root, load).get(spec.service, set())) if load else []
     include = None if years is None else sorted({int(y) for y in years} - set(exclude))
     if include is not None and not include:
         return
-    keep = _year_filter(include, exclude)
-    _overwrite_years(stored_rows(raw, spec).where(keep), feed_path(lake_root, spec), "year")
+    raw = raw.where(_sheets_of(include, exclude))
+    kept = F.coalesce(is_numeric(F.col(spec.route_column)), F.lit(False)) if spec.route_column else F.lit(True)
+    found = {r["year"]: r for r in raw.groupBy(file_year(F.col("source_file")).alias("year")).agg(
+        F.count_if(kept).alias("stored"), F.count_if(~kept).alias("aside")).collect()}
+    stored = {y: found[y]["stored"] if y in found else 0 for y in {*found, *(include or [])}}
+    if not stored:
+        return
+    _log_years(spark, lake_root, spec.service, stored, None)
+    rows = stored_rows(raw, spec)
+    _overwrite_years(rows, feed_path(lake_root, spec), "year")
+    _clear_years(spark, feed_path(lake_root, spec), rows.drop("year").schema, [y for y, n in stored.items() if not n])
     if quarantine and spec.route_column:
-        rejected = non_numeric_route_rows(spec, raw).withColumn("year", file_year(F.col("source_file")))
-        _overwrite_years(rejected.where(keep), quarantine_path(lake_root, spec), "year")
-    _log_completed(spark, lake_root, lake_counts(spark, lake_root, spec, include, exclude))
+        rejected = non_numeric_route_rows(spec, raw)
+        _overwrite_years(rejected.withColumn("year", file_year(F.col("source_file"))),
+                         quarantine_path(lake_root, spec), "year")
+        _clear_years(spark, quarantine_path(lake_root, spec), rejected.schema,
+                     [y for y in stored if y not in found or not found[y]["aside"]])
+    _log_years(spark, lake_root, spec.service, stored, load)
 
 
 def ingest_feeds(spark: SparkSession, raws: Mapping[str, DataFrame], lake_root: str,
-                 years: Mapping[str, Iterable[int]] | None = None, resume: bool = False,
+                 years: Mapping[str, Iterable[int]] | None = None, load: str | None = None,
                  stop_requested: Callable[[], bool] | None = None) -> DataFrame:
     """Land several feeds (keyed by service) and return stored rows per service-year.
 
     Feeds are loaded one after another; ``stop_requested`` is consulted
-    between feeds so a scheduler can end a run early, to be resumed later.
+    between feeds so a scheduler can end a run early, to be resumed later by
+    a run with the same ``load``.
     """
     for service, raw in raws.items():
         if stop_requested is not None and stop_requested():
             break
         chosen = None if years is None else years.get(service, [])
-        ingest_feed(spark, raw, FEEDS[service], lake_root, chosen, resume=resume)
+        ingest_feed(spark, raw, FEEDS[service], lake_root, chosen, load=load)
     return stored_counts(spark, lake_root, list(raws))
 
 
 def stored_counts(spark: SparkSession, lake_root: str, services: Iterable[str]) -> DataFrame:
     """Stored rows per service and sheet year, read back from the lake."""
-    parts = []
-    for service in services:
-        try:
-            parts.append(lake_counts(spark, lake_root, FEEDS[service]))
-        except AnalysisException:
-            continue
-    if not parts:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [lake_counts(spark, lake_root, FEEDS[s]) for s in services])
 
 
 def lake_scan(spark: SparkSession, lake_root: str, service: str,
@@ -177,7 +193,9 @@ def lake_scan(spark: SparkSession, lake_root: str, service: str,
     schema = StructType(list(spec.schema.fields) + [StructField("year", IntegerType(), True)])
     try:
         rows = spark.read.schema(schema).option("basePath", base).parquet(f"{base}/year=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         rows = spark.createDataFrame([], schema)
     if years is not None:
         rows = rows.where(F.col("year").isin([int(y) for y in years]))
@@ -209,7 +227,7 @@ def store_code_sheet(sheet: DataFrame, lake_root: str) -> str:
     """Store the code sheet unfiltered beside the subway incidents; returns its path."""
     path = code_sheet_path(lake_root)
     cols = [F.col(f.name).cast(f.dataType) for f in CODE_SHEET_SCHEMA.fields]
-    sheet.select(*cols).coalesce(1).write.mode("overwrite").parquet(path)
+    sheet.select(*cols).write.mode("overwrite").parquet(path)
     return path
 
 
@@ -223,7 +241,8 @@ def read_quarantine(spark: SparkSession, lake_root: str, services: Iterable[str]
     def rows(spec: FeedSpec) -> DataFrame:
         # the declared columns, as a feed may have had nothing to set aside
         schema = non_numeric_route_rows(spec, spark.createDataFrame([], spec.schema)).schema
-        return spark.read.schema(schema).parquet(quarantine_path(lake_root, spec))
+        path = quarantine_path(lake_root, spec)
+        return spark.read.schema(schema).parquet(path) if is_folder(spark, path) else spark.createDataFrame([], schema)
 
     parts = [rows(FEEDS[s]) for s in services]
     out = parts[0]
@@ -233,8 +252,8 @@ def read_quarantine(spark: SparkSession, lake_root: str, services: Iterable[str]
 
 
 def ingest_workbooks(spark: SparkSession, workbook_dir: str, service: str, lake_root: str,
-                     years: Iterable[int] | None = None, resume: bool = False) -> None:
+                     years: Iterable[int] | None = None, load: str | None = None) -> None:
     """Decode one service's downloaded workbooks on the executors and land their rows."""
     spec = FEEDS[service]
     ingest_feed(spark, read_workbooks(spark, workbook_dir, spec.schema), spec, lake_root,
-                years, resume=resume)
+                years, load=load)

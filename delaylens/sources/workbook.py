@@ -15,14 +15,16 @@ named ``unnamed_<i>``.  Blank rows between data rows become all-NULL
 rows; blank rows after the last data row are dropped.  Cells are
 converted to the declared type of their column: numbers in a timestamp
 column are spreadsheet date serials (kept to the millisecond, the
-spreadsheet's precision), text is kept exactly as typed, and empty cells
-are NULL.  Each row also gets ``source_file``, the workbook's file name.
+spreadsheet's precision), fractions in a whole-number column are cut off,
+and times of day in a text column become clock text.  Text is kept exactly
+as typed, but for markers such as ``N/A``, which are NULL like empty cells.  Each row also gets ``source_file``, the workbook's file name.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import io
+import math
 import posixpath
 import re
 import zipfile
@@ -41,6 +43,11 @@ PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 SERIAL_EPOCH = dt.datetime(1899, 12, 30)
 # Characters XML cannot hold are stored as _xHHHH_ escapes.
 ESCAPED_CHAR = re.compile(r"_x([0-9A-Fa-f]{4})_")
+# Text that stands for a missing value, as spreadsheet readers take it by default.
+NULL_MARKERS = {"#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"}
+# Built-in number formats that show a time of day.
+CLOCK_FORMATS = {"18": "h:mm AM/PM", "19": "h:mm:ss AM/PM", "20": "h:mm", "21": "h:mm:ss"}
 CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -84,8 +91,31 @@ def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def _cell_text(cell: ET.Element, shared: list[str]) -> tuple[str, str] | None:
-    """(kind, text) of a cell: kind 'n' for numbers, 'b' booleans, 's' text."""
+def _clock_styles(archive: zipfile.ZipFile) -> dict[str, str]:
+    """Cell styles that show a number as a time of day: 'am' for 12-hour clocks, 'h' for 24-hour ones."""
+    if "xl/styles.xml" not in archive.namelist():
+        return {}
+    styles = ET.fromstring(archive.read("xl/styles.xml"))
+    formats = CLOCK_FORMATS | {f.get("numFmtId"): f.get("formatCode", "") for f in styles.iter(_q("numFmt"))}
+    out = {}
+    for i, style in enumerate(styles.iterfind(f"{_q('cellXfs')}/{_q('xf')}")):
+        shown = re.sub(r'"[^"]*"|\\.|\[[^]]*\]', "", formats.get(style.get("numFmtId"), "")).lower()
+        if "h" in shown and not re.search("[dy]", shown):
+            out[str(i)] = "am" if "am/pm" in shown else "h"
+    return out
+
+
+def _clock_text(number: float, kind: str) -> str:
+    """'8:05:00 PM' or '20:05'; a 24-hour time with seconds is written the first way, which has them."""
+    minutes, seconds = divmod(round(number % 1 * 86_400) % 86_400, 60)
+    hour, minute = divmod(minutes, 60)
+    if kind == "h" and not seconds:
+        return f"{hour:02d}:{minute:02d}"
+    return f"{(hour - 1) % 12 + 1}:{minute:02d}:{seconds:02d} {'PM' if hour >= 12 else 'AM'}"
+
+
+def _cell_text(cell: ET.Element, shared: list[str], clocks: dict[str, str]) -> tuple[str, str] | None:
+    """(kind, text) of a cell: kind 'n' for numbers, 'am' or 'h' for times of day, 'b' booleans, 's' text."""
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         node = cell.find(_q("is"))
@@ -99,13 +129,13 @@ def _cell_text(cell: ET.Element, shared: list[str]) -> tuple[str, str] | None:
         return "s", _unescape(value.text)
     if kind == "e":
         return None
-    return kind, value.text
+    return clocks.get(cell.get("s"), kind) if kind == "n" else kind, value.text
 
 
 def sheet_rows(content: bytes) -> Iterator[dict[int, tuple[str, str]]]:
     """The first sheet's rows as {column index: (kind, text)}, row 1 first; gaps give {}."""
     archive = zipfile.ZipFile(io.BytesIO(content))
-    shared = _shared_strings(archive)
+    shared, clocks = _shared_strings(archive), _clock_styles(archive)
     expected = 1
     with archive.open(_first_sheet_path(archive)) as fh:
         for _, elem in ET.iterparse(fh):
@@ -118,7 +148,7 @@ def sheet_rows(content: bytes) -> Iterator[dict[int, tuple[str, str]]]:
             cells = {}
             for pos, cell in enumerate(elem.iter(_q("c"))):
                 ref = cell.get("r")
-                got = _cell_text(cell, shared)
+                got = _cell_text(cell, shared, clocks)
                 if got is not None:
                     cells[_column_index(ref) if ref else pos] = got
             yield cells
@@ -137,7 +167,11 @@ def _convert(cell: tuple[str, str] | None, data_type):
     if cell is None:
         return None
     kind, text = cell
+    if kind == "s" and text in NULL_MARKERS:
+        return None
     if isinstance(data_type, StringType):
+        if kind in ("am", "h"):
+            return _clock_text(float(text), kind)
         if kind == "n":
             number = float(text)
             return str(int(number)) if number.is_integer() else repr(number)
@@ -145,7 +179,7 @@ def _convert(cell: tuple[str, str] | None, data_type):
             return "TRUE" if text == "1" else "FALSE"
         return text
     if isinstance(data_type, TimestampNTZType):
-        if kind == "n":
+        if kind in ("n", "am", "h"):
             return SERIAL_EPOCH + dt.timedelta(milliseconds=round(float(text) * 86_400_000))
         try:
             return dt.datetime.fromisoformat(text.strip())
@@ -156,7 +190,7 @@ def _convert(cell: tuple[str, str] | None, data_type):
     except ValueError:
         return None
     if isinstance(data_type, (LongType, IntegerType)):
-        return int(number) if number.is_integer() else None
+        return int(number) if math.isfinite(number) else None
     if isinstance(data_type, DoubleType):
         return number
     return None

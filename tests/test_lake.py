@@ -59,15 +59,15 @@ def test_resume_after_stop_and_torn_write(spark, odd, scratch):
     expected = _counts(lake.ingest_feeds(spark, feeds, f"{scratch}/clean"))
     root = f"{scratch}/resumed"
     calls = []
-    lake.ingest_feeds(spark, feeds, root, resume=True,
+    lake.ingest_feeds(spark, feeds, root, load="nightly",
                       stop_requested=lambda: calls.append(1) or len(calls) > 1)
-    assert set(lake.completed_years(spark, root)) == {"bus"}
+    assert set(lake.completed_years(spark, root, "nightly")) == {"bus"}
     # a write that died before its commit leaves only a staging folder behind
     torn = f"{root}/streetcar_delay_data/.spark-staging-dead/year=2022"
     os.makedirs(torn)
     feeds["streetcar"].limit(3).toPandas().to_parquet(f"{torn}/part-0.parquet")
-    lake.ingest_feeds(spark, feeds, root, resume=True)
-    assert _counts(lake.ingest_feeds(spark, feeds, root, resume=True)) == expected
+    lake.ingest_feeds(spark, feeds, root, load="nightly")
+    assert _counts(lake.ingest_feeds(spark, feeds, root, load="nightly")) == expected
 
 
 def test_code_sheet_stays_out_of_subway_scans(spark, odd, scratch):
@@ -114,3 +114,43 @@ def test_a_feed_with_nothing_set_aside_reads_as_no_rows(spark, odd, scratch):
     clean = DelayTables(spark, odd).bus_raw.where("route = '52'")
     lake.ingest_feeds(spark, {"bus": clean}, scratch)
     assert lake.read_quarantine(spark, scratch, ["bus"]).count() == 0
+
+
+def test_a_new_load_does_not_take_an_older_one_for_its_own(spark, odd, scratch):
+    bus = DelayTables(spark, odd).bus_raw
+    lake.ingest_feeds(spark, {"bus": bus.limit(50)}, scratch, load="monday")
+    resumed = _counts(lake.ingest_feeds(spark, {"bus": bus}, scratch, load="tuesday"))
+    assert resumed == _counts(lake.ingest_feeds(spark, {"bus": bus}, f"{scratch}/clean"))
+
+
+def test_a_reload_that_dies_is_redone(spark, odd, scratch, monkeypatch):
+    bus = DelayTables(spark, odd).bus_raw
+    expected = _counts(lake.ingest_feeds(spark, {"bus": bus}, scratch, load="monday"))
+
+    def dies(*_):
+        raise OSError("the cluster is gone")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(lake, "stored_rows", dies)
+        with pytest.raises(OSError):
+            lake.ingest_feed(spark, bus, BUS, scratch, years=[2022])
+    assert 2022 not in lake.completed_years(spark, scratch, "monday")["bus"]
+    assert _counts(lake.ingest_feeds(spark, {"bus": bus}, scratch, load="monday")) == expected
+
+
+def test_a_corrected_year_leaves_nothing_of_the_old_one(spark, odd, scratch):
+    bus = DelayTables(spark, odd).bus_raw
+    lake.ingest_feeds(spark, {"bus": bus}, scratch)
+    year = F.col("source_file").contains("2022.xlsx")
+
+    def held():
+        return (lake.lake_scan(spark, scratch, "bus", [2022]).count(),
+                lake.read_quarantine(spark, scratch, ["bus"]).where(year).count())
+
+    assert all(held())
+    lake.ingest_feed(spark, bus.where(year).withColumn("route", F.lit("52")), BUS, scratch, years=[2022])
+    assert held() == (bus.where(year).count(), 0)
+    lake.ingest_feed(spark, bus.where(year).withColumn("route", F.lit("RAD")), BUS, scratch, years=[2022])
+    assert held() == (0, bus.where(year).count())
+    lake.ingest_feed(spark, bus.where("false"), BUS, scratch, years=[2022])
+    assert held() == (0, 0)

@@ -45,3 +45,12 @@ def test_forecast_error_and_history_only(spark, sf01):
     history_only = t.all.where(F.col("Date") < F.lit("2023-01-01").cast("date"))
     again = learn.monthly_incident_forecast(history_only)
     assert sorted(map(tuple, fc.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_a_history_without_long_delays_or_incidents_still_scores(spark, sf001):
+    road = DelayTables(spark, sf001).road
+    new = F.col("Date") >= F.lit("2023-01-01").cast("date")
+    for history in (F.col("Min Delay") < 30, F.lit(False)):
+        out = learn.long_delay_classifier(road.where(new | history))
+        assert out.where("probability between 0 and 1").count() == road.where(
+            new & F.col("Min Delay").isNotNull()).count()

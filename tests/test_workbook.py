@@ -80,3 +80,20 @@ def test_read_workbooks_on_executors(spark, scratch):
     assert df.count() == 12
     assert sorted(r[0] for r in df.select("source_file").distinct().collect()) == [
         "book0.xlsx", "book1.xlsx", "book2.xlsx"]
+
+
+def test_times_fractions_and_missing_value_markers():
+    styles = (f'<styleSheet xmlns="{NS}"><numFmts><numFmt numFmtId="164" formatCode="h:mm:ss\\ AM/PM"/>'
+              '<numFmt numFmtId="165" formatCode="d/m/yy h:mm"/></numFmts><cellXfs><xf numFmtId="0"/>'
+              '<xf numFmtId="20"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>')
+    sheet = ('<row r="1"><c t="inlineStr"><is><t>Route</t></is></c><c t="inlineStr"><is><t>Min Delay</t></is></c></row>'
+             '<row r="2"><c s="1"><v>0.0826388888888889</v></c><c><v>7.5</v></c></row>'
+             '<row r="3"><c s="2"><v>0.5</v></c><c t="inlineStr"><is><t>nan</t></is></c></row>'
+             '<row r="4"><c s="3"><v>0.5</v></c><c><v>-7.5</v></c></row>'
+             '<row r="5"><c t="inlineStr"><is><t>N/A</t></is></c><c t="inlineStr"><is><t>inf</t></is></c></row>'
+             '<row r="6"><c t="inlineStr"><is><t>-</t></is></c></row>')
+    buf = io.BytesIO(_xlsx(sheet, SHARED))
+    with zipfile.ZipFile(buf, "a") as z:
+        z.writestr("xl/styles.xml", styles)
+    assert [(r[3], r[1]) for r in _rows(buf.getvalue())] == [
+        ("01:59", 7), ("12:00:00 PM", None), ("0.5", -7), (None, None), ("-", None)]
