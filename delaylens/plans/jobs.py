@@ -7,14 +7,15 @@ reports compose the same plans the scheduled transform publishes.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylens.functions import file_year
 from delaylens.operators.profile import preview
-from delaylens.plans import (approx, learn, lookup_audit, quality, refresh, reports, spelling,
-                             tables, vocabulary)
+from delaylens.plans import (approx, increments, learn, lookup_audit, places, quality, refresh,
+                             reports, spelling, tables, vocabulary)
 from delaylens.session import run_dir
 from delaylens.sources import lake
 from delaylens.sources import manifest
@@ -509,6 +510,49 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         Warehouse(spark, run_dir(spark, "warehouse")))
 
 
+def publish_new_workbooks(spark: SparkSession, tables_dir: str, first_new_year: int = 2023) -> DataFrame:
+    """Publish the workbooks before ``first_new_year``, then add the others; rows added per table."""
+    t = DelayTables(spark, tables_dir)
+    warehouse = Warehouse(spark, run_dir(spark, "warehouse"))
+    feeds = _raw_feeds(t)
+    earlier = {s: raw.where(file_year(F.col("source_file")) < first_new_year) for s, raw in feeds.items()}
+    refresh.refresh_tables(earlier["bus"], earlier["streetcar"], earlier["subway"], t.code_sheet, warehouse)
+    increments.note_published(earlier, warehouse)
+    return increments.publish_new_workbooks(feeds, t.code_sheet, warehouse)
+
+
+def workbook_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the downloaded workbooks; rows per kind of sheet and workbook name."""
+    files = rawsrc.read_table(spark, tables_dir, rawsrc.WORKBOOK_TABLE)
+    return reduce(DataFrame.unionByName, [
+        rows.groupBy(F.lit(name).alias("table_name"), "source_file").agg(F.count(F.lit(1)).alias("rows"))
+        for name, rows in refresh.decoded_workbooks(files).items()])
+
+
+def refresh_from_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the downloaded workbooks into a new lake and publish from it; table sizes."""
+    files = rawsrc.read_table(spark, tables_dir, rawsrc.WORKBOOK_TABLE)
+    return refresh.refresh_from_workbooks(
+        spark, files, DelayTables(spark, tables_dir).source_links, run_dir(spark, "lake"),
+        Warehouse(spark, run_dir(spark, "warehouse")))
+
+
+# --- the map ---
+
+def delay_map_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Road incidents and delay at the coordinates of their place, for the heat map."""
+    t = DelayTables(spark, tables_dir)
+    incidents = [lake.stored_rows(raw, spec).select("location", "min_delay")
+                 for raw, spec in ((t.bus_raw, BUS), (t.streetcar_raw, STREETCAR))]
+    return places.delay_map_layer(incidents[0].unionByName(incidents[1]),
+                                  rawsrc.read_table(spark, tables_dir, rawsrc.PLACE_TABLE))
+
+
+def hotspot_areas(spark: SparkSession, tables_dir: str, metres: float = 200.0) -> DataFrame:
+    """Road incidents and delay per area of places that lie close together."""
+    return places.hotspot_areas(delay_map_layer(spark, tables_dir), metres)
+
+
 # --- streams ------------------------------------------------------------------------------------
 # The landed feed files are streamed as they are; each run keeps its
 # checkpoint and output in a new folder under the session's shared folder.

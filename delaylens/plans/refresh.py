@@ -6,7 +6,8 @@ are then built from those written tables, so the raw sheets are cleaned
 and the codes decoded once instead of once per output.
 ``refresh_tables_append`` is the variant that skips decoding and appends.
 ``end_to_end_refresh`` ingests the chosen workbooks into the lake and
-publishes from the lake, in that order.
+publishes from the lake, in that order; ``refresh_from_workbooks`` decodes
+the downloaded workbook files first.
 """
 
 from __future__ import annotations
@@ -14,11 +15,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from delaylens.operators.storing import stored
 from delaylens.plans import tables
 from delaylens.sources import lake
 from delaylens.sources.manifest import DEFAULT_YEARS, source_select
+from delaylens.sources.raw import CODE_SHEET_SCHEMA, CODE_SHEET_TABLE, FEEDS
 from delaylens.sources.warehouse import Warehouse
+from delaylens.sources.workbook import decode_workbooks
 
 BUS_TABLE = "bus_delays_table"
 SUBWAY_TABLE = "subway_delays_table"
@@ -84,3 +89,27 @@ def end_to_end_refresh(spark: SparkSession, raws: dict[str, DataFrame], code_she
              for s in ("bus", "streetcar", "subway")}
     return refresh_tables(scans["bus"], scans["streetcar"], scans["subway"],
                           lake.read_code_sheet(spark, lake_root), warehouse)
+
+
+def decoded_workbooks(files: DataFrame) -> dict[str, DataFrame]:
+    """Rows of downloaded workbooks, (path, content), per feed and for the code sheet.
+
+    File names tell them apart.  Few large files may share one input
+    partition, so they are first dealt out over the tasks.
+    """
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sheets = {spec.raw_table: (f"-{service}-delay-data-", spec.schema) for service, spec in FEEDS.items()}
+    sheets[CODE_SHEET_TABLE] = ("-delay-codes", CODE_SHEET_SCHEMA)
+    return {name: decode_workbooks(files.where(F.col("path").contains(part)).repartition(tasks, "path"), schema)
+            for name, (part, schema) in sheets.items()}
+
+
+def refresh_from_workbooks(spark: SparkSession, files: DataFrame, links: DataFrame, lake_root: str,
+                           warehouse: Warehouse, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """Decode downloaded workbooks, land the chosen ones in the lake and publish from it.
+
+    The lake reads its input more than once, so decoded rows are stored first.
+    """
+    decoded = {name: stored(rows, f"decoded-{name}") for name, rows in decoded_workbooks(files).items()}
+    raws = {service: decoded[spec.raw_table] for service, spec in FEEDS.items()}
+    return end_to_end_refresh(spark, raws, decoded[CODE_SHEET_TABLE], links, lake_root, warehouse, years)

@@ -67,6 +67,8 @@ SUBWAY = FeedSpec("subway", "subway_delay_raw", SUBWAY_RAW_SCHEMA, None)
 FEEDS = {spec.service: spec for spec in (BUS, STREETCAR, SUBWAY)}
 CODE_SHEET_TABLE = "delay_code_sheet"
 SOURCE_LINKS_TABLE = "source_links"
+WORKBOOK_TABLE = "workbook_files"
+PLACE_TABLE = "place_points"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

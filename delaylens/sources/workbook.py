@@ -261,13 +261,9 @@ def decode_workbook(content: bytes, source_file: str, schema: StructType,
         yield flush()
 
 
-def read_workbooks(spark: SparkSession, path: str, sheet_schema: StructType,
-                   batch_rows: int = 8192, recursive: bool = True) -> DataFrame:
-    """Decode every ``.xlsx`` workbook under ``path`` into rows of ``sheet_schema``."""
+def decode_workbooks(files: DataFrame, sheet_schema: StructType, batch_rows: int = 8192) -> DataFrame:
+    """Rows of ``sheet_schema`` from workbooks held as (path, content); other columns are not read."""
     schema = output_schema(sheet_schema)
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", str(recursive).lower()).load(path)
-             .select("path", "content"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -277,4 +273,12 @@ def read_workbooks(spark: SparkSession, path: str, sheet_schema: StructType,
                 name = posixpath.basename(file_path)
                 yield from decode_workbook(contents[i].as_py(), name, schema, batch_rows)
 
-    return files.mapInArrow(decode, schema)
+    return files.select("path", "content").mapInArrow(decode, schema)
+
+
+def read_workbooks(spark: SparkSession, path: str, sheet_schema: StructType,
+                   batch_rows: int = 8192, recursive: bool = True) -> DataFrame:
+    """Decode every ``.xlsx`` workbook under ``path`` into rows of ``sheet_schema``."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+             .option("recursiveFileLookup", str(recursive).lower()).load(path))
+    return decode_workbooks(files, sheet_schema, batch_rows)

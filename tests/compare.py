@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 RAW_TABLES = ["bus_delay_raw", "streetcar_delay_raw", "subway_delay_raw", "delay_code_sheet",
-              "source_links"]
+              "source_links", "place_points"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
