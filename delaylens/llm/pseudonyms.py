@@ -18,14 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 6
-#: Characters that a masked place may hold: any digit, a digit from 2, lower and upper case.
-ALPHABETS = {"d": "0123456789", "n": "23456789", "l": "abcdefghijklmnopqrstuvwxyz",
+#: Characters that a masked place may hold: any digit, a digit from 2, one below 2, lower and upper case.
+ALPHABETS = {"d": "0123456789", "n": "23456789", "o": "01", "l": "abcdefghijklmnopqrstuvwxyz",
              "u": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PATTERNS = {
     "email": r"(?<!\w)[A-Za-z0-9][\w.%+-]{0,63}+@[A-Za-z0-9][A-Za-z0-9-]*(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "address": rf"(?<!\d)(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
-    "phone": r"(?<![\d+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)",
+    "phone": r"(?<![\d+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "date": r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\d/-])",
     "security": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
     "card": r"(?<![\d-])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?![\d-])",
@@ -118,8 +118,13 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
+    def permuted(digits: Column) -> Column:
+        # area and exchange codes in use begin with 2 to 9, and so do their pseudonyms
+        area, exchange = (F.translate(F.substring(digits, at, 1), ALPHABETS["d"], "oonnnnnnnn") for at in (1, 4))
+        return permuted_text(digits, F.concat(area, F.lit("dd"), exchange, F.lit("dddddd")), key)
+
     def exchanged(own: Column) -> Column:
-        other = permuted_text(F.regexp_replace(own, r"\D", ""), F.lit("nddndddddd"), key)
+        other = _with(F.regexp_replace(own, r"\D", ""), permuted)
         return F.concat(F.substring(value, F.lit(1), F.length(value) - F.length(own)),
                         _with(other, lambda digits: _laid_out(digits, own)))
 

@@ -172,6 +172,14 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert got != [r.text for r in pseudonymised(df, "another key").collect()]
 
 
+def test_phone_numbers_with_any_area_code_get_pseudonyms(spark):
+    rows = ["+1 (017) 555-7713", "+1 (132) 555-1352", "859-055-5433", "+1 (859) 555-5433"]
+    df = spark.createDataFrame([(t,) for t in rows], "text string")
+    got = [r.text for r in pseudonymised(df, "key").collect()]
+    assert all(a != b and re.sub(r"\d", "0", a[2:]) == re.sub(r"\d", "0", b[2:]) for a, b in zip(got, rows))
+    assert re.match(r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}$", got[3])
+
+
 def test_mixing_reaches_its_targets(spark):
     rng = random.Random(8)
     rows = [(i, words(rng, 30) + (" uno dos" if i % 4 == 0 else " one two"), None) for i in range(400)]
