@@ -176,5 +176,5 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
     found = F.regexp_extract_all(text, F.lit(any_kind), F.lit(0))
     others = F.array_append(F.transform(found, lambda value: pseudonym(value, key)), F.lit(""))
     replaced = F.array_join(F.zip_with(F.split(text, any_kind, -1), others, lambda a, b: F.concat(a, b)), "")
-    # most texts have no digit pair or @ and need no closer look
-    return docs.withColumn(text_col, F.when(text.rlike(r"\d\d|@") & text.rlike(any_kind), replaced).otherwise(text))
+    # every kind has an @ or two digits with at most a dot between; other texts need no closer look
+    return docs.withColumn(text_col, F.when(text.rlike(r"\d\.?\d|@") & text.rlike(any_kind), replaced).otherwise(text))

@@ -180,6 +180,12 @@ def test_phone_numbers_with_any_area_code_get_pseudonyms(spark):
     assert re.match(r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}$", got[3])
 
 
+def test_an_address_of_single_digits_gets_its_pseudonym_in_every_text(spark):
+    df = spark.createDataFrame([("The resolver 8.8.8.8 is down",), ("8.8.8.8 since 10 days",)], "text string")
+    alone, beside = (re.search(r"[\d.]{7,}", r.text)[0] for r in pseudonymised(df, "key").collect())
+    assert alone == beside != "8.8.8.8"
+
+
 def test_mixing_reaches_its_targets(spark):
     rng = random.Random(8)
     rows = [(i, words(rng, 30) + (" uno dos" if i % 4 == 0 else " one two"), None) for i in range(400)]
