@@ -25,16 +25,70 @@ from pyspark.sql import functions as F
 #: Labelled texts that a model is fitted on at most; more are thinned by a hash of their id.
 TRAINING_ROWS = 10_000
 FEATURES = 1 << 20
-#: Terms of one kind, any of which may stand for another.
-IDENTITY_TERMS = [
-    ["women", "men", "girls", "boys"], ["woman", "man", "girl", "boy"],
-    ["muslim", "christian", "jewish", "hindu", "buddhist", "atheist"],
-    ["muslims", "christians", "jews", "hindus", "buddhists", "atheists"],
-    ["black", "white", "asian", "latino", "african", "european"],
-    ["gay", "lesbian", "straight", "bisexual", "transgender"],
-    ["immigrants", "refugees", "foreigners", "locals"],
-    ["disabled", "blind", "deaf", "elderly", "young"],
-]
+
+
+def _forms(stems: str, *endings: str) -> list[list[str]]:
+    """A kind of terms for each ending, so that a swap keeps the grammatical form."""
+    return [[stem + ending for stem in stems.split()] for ending in endings]
+
+
+#: By language: terms of one kind, any of which may stand for another.
+IDENTITY_TERMS = {
+    "en": [
+        ["women", "men", "girls", "boys"], ["woman", "man", "girl", "boy"],
+        ["muslim", "christian", "jewish", "hindu", "buddhist", "atheist"],
+        ["muslims", "christians", "jews", "hindus", "buddhists", "atheists"],
+        ["black", "white", "asian", "latino", "african", "european"],
+        ["gay", "lesbian", "straight", "bisexual", "transgender"],
+        ["immigrants", "refugees", "foreigners", "locals"],
+        ["disabled", "blind", "deaf", "elderly", "young"],
+    ],
+    "de": [
+        ["frauen", "männer", "mädchen", "jungs"], ["frau", "mann"],
+        ["muslim", "christ", "jude", "hindu", "buddhist", "atheist"],
+        ["muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"],
+        *_forms("muslimin christin jüdin buddhistin atheistin", "", "nen"),
+        *_forms("muslimisch christlich jüdisch hinduistisch buddhistisch atheistisch", "", "e", "en", "er", "es", "em"),
+        *_forms("schwarz weiß asiatisch lateinamerikanisch afrikanisch europäisch", "", "e", "en", "er", "es", "em"),
+        *_forms("schwul lesbisch heterosexuell bisexuell transgeschlechtlich", "", "e", "en", "er", "es", "em"),
+        ["einwanderer", "flüchtlinge", "ausländer", "einheimische"],
+        *_forms("behindert blind gehörlos betagt jung", "", "e", "en", "er", "es", "em"),
+    ],
+    "fr": [
+        *_forms("femme homme fille garçon", "", "s"),
+        *_forms("musulman chrétien juif hindou bouddhiste athée", "", "s"),
+        *_forms("musulmane chrétienne juive hindoue", "", "s"),
+        *_forms("noir blanc asiatique latino africain européen", "", "s"),
+        *_forms("noire blanche africaine européenne", "", "s"),
+        *_forms("gay lesbienne hétéro bisexuel transgenre", "", "s"),
+        ["immigrés", "réfugiés", "étrangers", "habitants"],
+        *_forms("handicapé aveugle sourd âgé jeune", "", "s"), *_forms("handicapée sourde âgée", "", "s"),
+    ],
+    "es": [
+        ["mujeres", "hombres", "niñas", "niños"], ["mujer", "hombre", "niña", "niño"],
+        ["musulmán", "cristiano", "judío", "hindú", "budista", "ateo"],
+        ["musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"],
+        *_forms("musulmana cristiana judía atea", "", "s"),
+        *_forms("negro blanco asiático latino africano europeo", "", "s"),
+        *_forms("negra blanca asiática latina africana europea", "", "s"),
+        ["gay", "lesbiana", "heterosexual", "bisexual", "transgénero"],
+        ["gais", "lesbianas", "heterosexuales", "bisexuales"],
+        ["inmigrantes", "refugiados", "extranjeros", "lugareños"],
+        ["discapacitado", "ciego", "sordo", "anciano", "joven"],
+        ["discapacitados", "ciegos", "sordos", "ancianos", "jóvenes"],
+        *_forms("discapacitada ciega sorda anciana", "", "s"),
+    ],
+}
+#: Frequent words that tell the languages apart, as some terms belong to several.
+COMMON_WORDS = {
+    "en": "the of and to is are was were that with for it this not they have",
+    "de": "der die das und ist sind war nicht ein eine mit auf für von zu den",
+    "fr": "le les des et est sont une dans pour pas que du au avec sur ce",
+    "es": "el los las y es son una en para que del al con por no se",
+}
+_FOLLOWING = {language: {a: b for kind in kinds for a, b in zip(kind, kind[1:] + kind[:1])}
+              for language, kinds in IDENTITY_TERMS.items()}
+_TELLING = {language: {*words.split(), *_FOLLOWING[language]} for language, words in COMMON_WORDS.items()}
 _WORD = re.compile(r"\w+")
 
 
@@ -50,8 +104,10 @@ def _slot(part: str) -> int:
 
 
 def swapped(text: str) -> str | None:
-    """``text`` with each identity term replaced by the next of its kind, or None if it has none."""
-    following = {a: b for kind in IDENTITY_TERMS for a, b in zip(kind, kind[1:] + kind[:1])}
+    """``text`` with each identity term of its language replaced by the next of its kind, or None if it has none."""
+    words = _WORD.findall(text.lower())
+    language = max(_TELLING, key=lambda name: sum(word in _TELLING[name] for word in words))
+    following = _FOLLOWING[language]
     other = _WORD.sub(lambda m: following.get(m[0], m[0]), text.lower())
     return other if other != text.lower() else None
 

@@ -209,6 +209,19 @@ def test_toxicity_ignores_swapped_identity_terms(spark):
     assert got[0] > 0.5 > got[1] and abs(got[1] - got[3]) < 0.3 and swapped("no such term") is None
 
 
+def test_neutral_mentions_are_not_toxic_in_any_language(spark):
+    insulted = ["dumme Frauen", "femmes stupides", "mujeres tontas"]
+    others = ["Männer", "hommes", "hombres"]
+    rng = random.Random(10)
+    rows = [(i, words(rng, 12) + " " + (insulted if i % 2 else others)[i % 3], None) for i in range(600)]
+    docs = spark.createDataFrame(rows, DOCS)
+    score = toxicity_scores(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+    neutral = ["Frauen", "femmes", "mujeres", ""]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in neutral], "text string").select(score("text")).collect()]
+    assert all(abs(x - got[3]) < 0.1 for x in got[:3])
+    assert swapped("Der Mann ist blind") == "der frau ist gehörlos" and swapped("on peut dire que man est là") is None
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([], DOCS)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
