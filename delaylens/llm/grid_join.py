@@ -14,6 +14,7 @@ Equal vectors are joined as one, however many there are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -114,23 +115,9 @@ def _block_pairs(blocks: DataFrame, epsilon: float) -> DataFrame:
     return pairs
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec_id",
-                           vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
-    """(id, n_links, component_id, kept) for every row of ``vectors``.
-
-    Two vectors are linked when their labels are equal and their cosine is
-    at least ``threshold``.  ``component_id`` is the smallest id reachable by
-    links, and ``kept`` marks the row that bears it.  A row with a null
-    label, or a vector that is null, zero, holds a null or non-finite
-    component or is not as long as the longest, is linked with nothing.
-    Repeated rows count as copies of one another.  Ids must be whole
-    numbers, and a row without one gets the result of its copies; other columns are not read, and an empty table gives no rows.
-    """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
-                          F.when(usable(vector_col), F.col(vector_col).cast("array<double>")).alias("vector"))
-    good = rows.where("id is not null and label is not null and vector is not null")
-    width = good.agg(F.max(F.size("vector"))).first()[0] or 1
-    distinct = stored(good.where(F.size("vector") == width).groupBy("label", "vector")
+def _groups(good: DataFrame, width: int, threshold: float) -> DataFrame:
+    """(label, vector, n_links, component) of the distinct rows of ``good``, whose vectors have ``width`` components."""
+    distinct = stored(good.groupBy("label", "vector")
                       .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies")), "vectors")
     epsilon = float(np.sqrt(2 - 2 * threshold))
     axes = _principal(distinct.select("vector"), distinct.count(), width)
@@ -164,11 +151,32 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, id_col:
                    .drop("label").mapInPandas(compare, "id long, other long, links long"), "vector-links")
     joined = connected_components(distinct.select(F.col("rep").alias("node")),
                                   found.select(F.col("id").alias("src"), F.col("other").alias("dst")))
-    result = stored(
+    return stored(
         distinct.join(found.groupBy(F.col("id").alias("rep")).agg(F.sum("links").alias("links")), "rep", "left")
         .join(joined.withColumnRenamed("node", "rep"), "rep")
         .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 "component"), "vector-groups")
+
+
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec_id",
+                           vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
+    """(id, n_links, component_id, kept) for every row of ``vectors``.
+
+    Two vectors are linked when their labels are equal and their cosine is
+    at least ``threshold``.  ``component_id`` is the smallest id reachable by
+    links, and ``kept`` marks the row that bears it.  A row with a null
+    label, or a vector that is null, zero or holds a null or non-finite
+    component, is linked with nothing.
+    Vectors are compared with those of their own length, one length after another.
+    Repeated rows count as copies of one another.  Ids must be whole
+    numbers, and a row without one gets the result of its copies; other columns are not read, and an empty table gives no rows.
+    """
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
+                          F.when(usable(vector_col), F.col(vector_col).cast("array<double>")).alias("vector"))
+    good = rows.where("id is not null and label is not null and vector is not null")
+    size = F.size("vector")
+    widths = [r[0] for r in good.select(size).distinct().collect()] or [1]
+    result = reduce(DataFrame.unionByName, [_groups(good.where(size == width), width, threshold) for width in widths])
     component = F.coalesce("component", "id")
     return (rows.join(result, ["label", "vector"], "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

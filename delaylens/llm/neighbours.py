@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -102,24 +103,12 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     return row[kept], ids[column[kept]], exact[kept]
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 0.98,
-                       projections: int = 8, id_col: str = "vec_id",
-                       vector_col: str = "embedding", seed: int = 7) -> DataFrame:
-    """(query_id, rank, id, score): each query's ``k`` best rows of ``vectors``, nearest first.
-
-    The row with the query's own id is no candidate.  Equal scores rank by
-    id.  Vectors that are null, zero, hold a null or non-finite component or
-    are not as long as the longest take no part, nor do rows without an id.  A repeated row is a
-    candidate each time; ids must be whole numbers.  An empty table gives no
-    rows, and other columns are not read.
-    """
-    good = vectors.where(usable(vector_col) & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"),
-                                                    F.col(vector_col).cast("array<double>").alias("vector"))
-    asked = queries.where(usable(vector_col) & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"),
-                                                     F.col(vector_col).cast("array<double>").alias("vector"))
-    size = good.agg(F.count(F.lit(1)), F.max(F.size("vector")), F.sqrt(F.max(F.expr(
+def _neighbours(good: DataFrame, asked: DataFrame, width: int, k: int, confidence: float, projections: int,
+                id_col: str, seed: int) -> DataFrame:
+    """The neighbours among vectors of ``width`` components."""
+    size = good.agg(F.count(F.lit(1)), F.sqrt(F.max(F.expr(
         "aggregate(vector, 0d, (s, x) -> s + x * x)")))).first()
-    rows, width, longest = size[0], size[1] or 1, size[2] or 1.0
+    rows, longest = size[0], size[1] or 1.0
     longest *= 1 + 1e-12
     blocks = -(-rows // BLOCK_ROWS) or 1
     query_blocks = asked.count() // QUERY_ROWS + 1
@@ -148,12 +137,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, conf
                     directions, longest, k, limit)
                 yield pd.DataFrame({"query_id": query_ids[row], id_col: found, "score": score})
 
-    same_width = F.size("vector") == width
-    table = stored(good.where(same_width).withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)))
+    table = stored(good.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)))
                    .groupBy("block").applyInPandas(index, "block long, ids binary, vectors binary, leaves binary"),
                    "vector-index")
-    packed = (asked.where(same_width)
-              .withColumn("_queries", F.pmod(F.xxhash64("id"), F.lit(query_blocks))).groupBy("_queries")
+    packed = (asked.withColumn("_queries", F.pmod(F.xxhash64("id"), F.lit(query_blocks))).groupBy("_queries")
               .applyInPandas(pack, "part long, queries binary, query_ids binary"))
     met = (packed.withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
            .join(table.withColumn("part", F.explode(F.expr(f"sequence(0L, {parts - 1}L)"))), ["block", "part"]))
@@ -161,3 +148,26 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, conf
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", id_col, "score"))
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 0.98,
+                       projections: int = 8, id_col: str = "vec_id",
+                       vector_col: str = "embedding", seed: int = 7) -> DataFrame:
+    """(query_id, rank, id, score): each query's ``k`` best rows of ``vectors``, nearest first.
+
+    The row with the query's own id is no candidate.  Equal scores rank by
+    id.  Vectors that are null, zero or hold a null or non-finite component
+    take no part, nor do rows without an id.  Neighbours have the length of the query's vector; lengths are searched
+    one after another.  A repeated row is a
+    candidate each time; ids must be whole numbers.  An empty table gives no
+    rows, and other columns are not read.
+    """
+    good = vectors.where(usable(vector_col) & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"),
+                                                    F.col(vector_col).cast("array<double>").alias("vector"))
+    asked = queries.where(usable(vector_col) & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"),
+                                                     F.col(vector_col).cast("array<double>").alias("vector"))
+    size = F.size("vector")
+    widths = [r[0] for r in good.select(size).distinct().collect()] or [1]
+    return reduce(DataFrame.unionByName, [
+        _neighbours(good.where(size == width), asked.where(size == width), width, k, confidence, projections, id_col,
+                    seed) for width in widths])

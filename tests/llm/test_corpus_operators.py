@@ -145,6 +145,15 @@ def test_neighbours_reach_the_recall_of_their_confidence(spark):
     assert np.mean(hits) >= 9
 
 
+def test_a_longer_vector_leaves_the_others_their_results(spark):
+    rows = [(0, [1.0, 2.0], 1), (1, [1.0, 2.01], 1), (2, [1.0, 2.0, 3.0], 1), (3, [1.0, 2.0, 3.01], 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    assert {(r.vec_id, r.n_links, r.component_id) for r in near_duplicate_vectors(vectors).collect()} == {
+        (0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 2)}
+    found = nearest_neighbours(vectors, vectors, k=2).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(0, 1), (1, 0), (2, 3), (3, 2)}
+
+
 def test_url_rules_match_brute_force(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.net", "/en/a", "block"),
              ("a.example.net", "/", "allow")]
