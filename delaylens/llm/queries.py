@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables, with production settings.
 
 Each function takes a session and the folder that holds ``documents``,
-``embeddings``, ``pages`` and ``labels`` as ``<table>.parquet``, works on the
+``embeddings``, ``pages``, ``labels`` and ``benchmark`` as ``<table>.parquet``, works on the
 whole table and returns its full result.
 """
 
@@ -12,13 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylens.llm.filter_audit import audit_filters, quality_failures
 from delaylens.llm.grid_join import near_duplicate_vectors
 from delaylens.llm.minhash import near_duplicate_documents
 from delaylens.llm.mixing import mix_documents
 from delaylens.llm.neighbours import nearest_neighbours
 from delaylens.llm.packing import pack_documents
 from delaylens.llm.pseudonyms import pseudonymised
+from delaylens.llm.ranked_search import index_documents, search
 from delaylens.llm.repeats import remove_repeats
+from delaylens.llm.secrets import ACCESS_KEY, ASSIGNED, HEX_RUN, find_secrets
 from delaylens.llm.sharding import shard_documents
 from delaylens.llm.toxicity import toxicity_scores
 from delaylens.llm.url_rules import judge_urls
@@ -113,3 +116,30 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document after passages of 100 bytes and more seen earlier are removed."""
     return remove_repeats(table(spark, folder, "documents")).drop("kept")
+
+
+def _listed(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens, and how many of the common kinds."""
+    found = find_secrets(table(spark, folder, "documents"))
+    common = [rule.kind for rule in (ASSIGNED, ACCESS_KEY, HEX_RUN)]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in common],
+                        F.sha2(_listed(of(*common)), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order and at every step."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"),
+                         quality_failures(F.col("text")), copies="E")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return search(index_documents(table(spark, folder, "documents")), table(spark, folder, "benchmark"))
