@@ -126,7 +126,7 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     rows = stored(docs.where(size > 0).mapInArrow(shards, f"{POSTINGS_SCHEMA}, doc_ids array<long>"), "search-index")
     return SearchIndex(rows.where("term is not null").drop("doc_ids"),
-                       rows.where("term is null").select("shard", "doc_ids"), documents)
+                       rows.where("term is null").select(F.col("shard").alias("shard"), "doc_ids"), documents)
 
 
 class _Postings:
