@@ -58,6 +58,17 @@ def terms_of(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))
 
 
+def _as_bytes(batch: pa.RecordBatch) -> list[bytes]:
+    return [text or b"" for text in batch["text"].cast(pa.binary()).to_pylist()]
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents that have terms, and their terms, of each batch."""
+    for batch in batches:
+        sizes = [len(_TERM_BYTES.findall(text.lower())) for text in _as_bytes(batch)]
+        yield pa.record_batch({"documents": [sum(map(bool, sizes))], "terms": [sum(sizes)]})
+
+
 def _shard(number: int, ids: list[int | None], texts: list[bytes], documents: int, length: int) -> pa.RecordBatch:
     """The postings of one shard, and a first row without a term that holds its documents' ids."""
     order = sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i]))
@@ -107,16 +118,16 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are read whole.  Other columns are not read.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    size = F.regexp_count("text", F.lit(TERM))
-    documents, length = docs.agg(F.count_if(size > 0), F.coalesce(F.sum(size), F.lit(0))).first()
+    documents, length = (docs.select("text").mapInArrow(_counted, "documents long, terms long")
+                         .agg(F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("terms"), F.lit(0))).first())
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         ids, texts, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
+            for doc_id, text in zip(batch["id"].to_pylist(), _as_bytes(batch)):
                 ids.append(doc_id)
-                texts.append((text.as_buffer() or b"") and text.as_buffer().to_pybytes())
+                texts.append(text)
                 held += len(texts[-1])
                 if len(ids) == SHARD_DOCUMENTS or held >= SHARD_BYTES:
                     yield _shard(number, ids, texts, documents, length)
@@ -124,7 +135,7 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if ids:
             yield _shard(number, ids, texts, documents, length)
 
-    rows = stored(docs.where(size > 0).mapInArrow(shards, f"{POSTINGS_SCHEMA}, doc_ids array<long>"), "search-index")
+    rows = stored(docs.mapInArrow(shards, f"{POSTINGS_SCHEMA}, doc_ids array<long>"), "search-index")
     return SearchIndex(rows.where("term is not null").drop("doc_ids"),
                        rows.where("term is null").select(F.col("shard").alias("shard"), "doc_ids"), documents)
 
