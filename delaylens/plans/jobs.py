@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from delaylens.functions import file_year
 from delaylens.operators.profile import preview
-from delaylens.plans import (approx, increments, learn, lookup_audit, places, quality, refresh,
-                             reports, spelling, tables, vocabulary)
+from delaylens.operators.storing import stored
+from delaylens.plans import (approx, follow_ups, increments, learn, lookup_audit, patterns, places, quality, refresh,
+                             reports, spelling, summaries, tables, vocabulary)
+from delaylens.plans.incidents import stored_incidents
 from delaylens.session import run_dir
-from delaylens.sources import lake
+from delaylens.sources import lake, layout
 from delaylens.sources import manifest
 from delaylens.sources import raw as rawsrc
 from delaylens.sources.raw import BUS, FEEDS, STREETCAR, SUBWAY
 from delaylens.sources.warehouse import Warehouse
-from delaylens.streaming import daily_counts, hotspot_alerts, monthly_totals
+from delaylens.streaming import daily_counts, hotspot_alerts, joint_disruptions, monthly_totals
 from delaylens.streaming.feeds import stream_landed_tables
 
 
@@ -81,6 +83,11 @@ class DelayTables:
     def all(self) -> DataFrame:
         return tables.all_delays(self.bus, self.streetcar, self.subway)
 
+    def incidents(self, *services: str) -> DataFrame:
+        """The rows that the lake keeps of these services, under shared names."""
+        raws = {"bus": self.bus_raw, "streetcar": self.streetcar_raw, "subway": self.subway_raw}
+        return stored_incidents({service: raws[service] for service in services})
+
     def raws(self) -> dict[str, DataFrame]:
         return {BUS.raw_table: self.bus_raw, STREETCAR.raw_table: self.streetcar_raw,
                 SUBWAY.raw_table: self.subway_raw}
@@ -553,6 +560,54 @@ def hotspot_areas(spark: SparkSession, tables_dir: str, metres: float = 200.0) -
     return places.hotspot_areas(delay_map_layer(spark, tables_dir), metres)
 
 
+def unplaced_location_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed places most similar to the road locations that the map layer cannot place."""
+    return places.unplaced_location_candidates(DelayTables(spark, tables_dir).incidents("bus", "streetcar"),
+                                               rawsrc.read_table(spark, tables_dir, rawsrc.PLACE_TABLE))
+
+
+# --- what follows what, and patterns over time ---
+
+def preceding_subway_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bus and streetcar incident with the latest subway incident before it."""
+    t = DelayTables(spark, tables_dir)
+    return follow_ups.preceding_subway_incidents(t.incidents("bus", "streetcar"), t.incidents("subway"))
+
+
+def delay_spread_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Road places ranked by how much delay elsewhere on their routes follows theirs."""
+    return follow_ups.delay_spread_rank(DelayTables(spark, tables_dir).incidents("bus", "streetcar"))
+
+
+def cause_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Causes of road delays that tend to occur together at one place on one day."""
+    return patterns.cause_itemsets(DelayTables(spark, tables_dir).incidents("bus", "streetcar"), min_support)
+
+
+def route_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods between lasting shifts of each bus route's share of long delays."""
+    return patterns.route_change_points(DelayTables(spark, tables_dir).incidents("bus"))
+
+
+def vehicle_failure_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of vehicles still without a new incident so many days after the last one."""
+    return patterns.vehicle_failure_survival(DelayTables(spark, tables_dir).incidents("bus", "streetcar", "subway"))
+
+
+def delay_summary_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store daily summaries of road delays; percentiles and distinct locations per month, quarter and year from them."""
+    daily = stored(summaries.daily_summaries(DelayTables(spark, tables_dir).incidents("bus", "streetcar")), "daily-summaries")
+    return summaries.summarise_ranges(daily, summaries.calendar_ranges(daily))
+
+
+def lake_clustered_layout(spark: SparkSession, tables_dir: str, files: int = 64) -> DataFrame:
+    """Rewrite the stored bus incidents clustered by day and route; what each file spans."""
+    path = run_dir(spark, "clustered-bus")
+    rows = lake.stored_rows(DelayTables(spark, tables_dir).bus_raw, BUS).drop("year")
+    layout.write_clustered(rows, path, "date", "route", files)
+    return layout.file_ranges(spark.read.parquet(path), "date", "route")
+
+
 # --- streams ------------------------------------------------------------------------------------
 # The landed feed files are streamed as they are; each run keeps its
 # checkpoint and output in a new folder under the session's shared folder.
@@ -582,6 +637,13 @@ def stream_watermarked_daily_counts(spark: SparkSession, tables_dir: str,
                                          allowed_lateness)
 
 
+def joint_disruptions_stream(spark: SparkSession, tables_dir: str, within: int = 30) -> DataFrame:
+    """Places and times where buses and streetcars were disrupted within ``within`` minutes of each other."""
+    root = run_dir(spark, "stream-joint")
+    streams = stream_landed_tables(spark, tables_dir, ["bus", "streetcar"])
+    return joint_disruptions.run_joint_disruptions(spark, streams, f"{root}/out", f"{root}/checkpoint", within)
+
+
 # --- approximate summaries, clusters and models ----------------------------------------------
 
 def delay_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

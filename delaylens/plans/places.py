@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.functions.text import spelling_normal_form
@@ -13,6 +13,13 @@ from delaylens.operators.storing import stored
 EARTH_RADIUS = 6_371_000.0
 
 
+def listed_places(points: DataFrame) -> DataFrame:
+    """(form, point): of places with coordinates that differ only in case and white space, the one with the lowest id."""
+    return (points.where("place is not null and latitude is not null and longitude is not null")
+            .groupBy(spelling_normal_form(F.col("place")).alias("form"))
+            .agg(F.min(F.struct("place_id", "place", "latitude", "longitude")).alias("point")))
+
+
 def delay_map_layer(incidents: DataFrame, points: DataFrame) -> DataFrame:
     """Incidents and delay per listed place, and one row for incidents that no place matches.
 
@@ -21,12 +28,9 @@ def delay_map_layer(incidents: DataFrame, points: DataFrame) -> DataFrame:
     listed twice the lowest id counts, and those without coordinates don't.
     Incidents are combined per spelling before they meet the places.
     """
-    listed = (points.where("place is not null and latitude is not null and longitude is not null")
-              .groupBy(spelling_normal_form(F.col("place")).alias("form"))
-              .agg(F.min(F.struct("place_id", "place", "latitude", "longitude")).alias("point")))
     counted = (incidents.groupBy(spelling_normal_form(F.col("location")).alias("form"))
                .agg(F.count(F.lit(1)).alias("incidents"), F.sum("min_delay").alias("total_delay")))
-    return (counted.join(listed, "form", "left").groupBy("point")
+    return (counted.join(listed_places(points), "form", "left").groupBy("point")
             .agg(F.sum("incidents").alias("incidents"), F.sum("total_delay").alias("total_delay"))
             .select("point.place_id", "point.place", "point.latitude", "point.longitude", "incidents", "total_delay"))
 
@@ -73,3 +77,53 @@ def hotspot_areas(layer: DataFrame, metres: float = 200.0) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("places"), F.avg("latitude").alias("latitude"),
                  F.avg("longitude").alias("longitude"), F.sum("incidents").alias("incidents"),
                  F.sum("total_delay").alias("total_delay")))
+
+
+def _grams(text: Column) -> Column:
+    """The distinct runs of three characters in a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))"), F.lit(1)))
+
+
+def unplaced_location_candidates(incidents: DataFrame, points: DataFrame, least: float = 0.6,
+                                 top: int = 3) -> DataFrame:
+    """The ``top`` listed places most similar to each location that the map layer cannot place.
+
+    A place's similarity is the weight of its three-character runs that the
+    location has too, as a share of the weight of all its runs; rare runs
+    weigh more.  Only those of at least ``least`` are returned.
+
+    A place that is similar enough shares many of its rare runs, as its common
+    ones do not weigh enough.  Locations meet places through the rare runs only,
+    so that common ones pair nothing.
+    """
+    entries = listed_places(points).select("form", "point.place_id", "point.place", _grams(F.col("form")).alias("grams"))
+    entries = stored(entries, "listed-places")
+    unplaced = (incidents.where("location is not null").groupBy(spelling_normal_form(F.col("location")).alias("location"))
+                .agg(F.count(F.lit(1)).alias("incidents")).join(entries, F.col("location") == F.col("form"), "left_anti"))
+    unplaced = stored(unplaced.withColumn("has", _grams(F.col("location"))), "unplaced-locations")
+
+    total = entries.count()
+    runs = entries.select("place_id", F.explode("grams").alias("gram"))
+    weights = runs.groupBy("gram").agg(F.log(F.lit(total) / F.count(F.lit(1))).alias("weight"))
+    weighed = runs.join(weights, "gram").groupBy("place_id").agg(
+        F.sort_array(F.collect_list(F.struct("weight", "gram")), asc=False).alias("runs"), F.sum("weight").alias("all"))
+    weighed = stored(weighed.where(F.col("all") > 0), "weighed-places")
+    # rarest first; the most common runs, which weigh half of what is needed at most, are left for the exact check
+    onward = Window.partitionBy("place_id").orderBy("at").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    enough = (least - 1e-6) * F.col("all")
+    telling = (weighed.select("place_id", "all", F.posexplode("runs").alias("at", "run"))
+               .withColumn("onward", F.sum("run.weight").over(onward)).where(F.col("onward") >= enough / 2)
+               .select("place_id", "all", "run.gram", "run.weight"))
+    pairs = (unplaced.select("location", F.explode("has").alias("gram")).join(telling, "gram")
+             .groupBy("location", "place_id", "all").agg(F.sum("weight").alias("shared"))
+             .where(F.col("shared") >= enough / 2).select("location", "place_id"))
+
+    shared = F.filter("runs", lambda run: F.array_contains("has", run["gram"]))
+    similarity = F.round(F.aggregate(shared, F.lit(0.0), lambda sum_, run: sum_ + run["weight"]) / F.col("all"), 6)
+    found = (pairs.join(unplaced, "location").join(weighed, "place_id")
+             .select("location", "place_id", "incidents", similarity.alias("similarity"))
+             .where(F.col("similarity") >= least))
+    best = Window.partitionBy("location").orderBy(F.desc("similarity"), "place_id")
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .join(entries.select("place_id", "place"), "place_id")
+            .select("location", "rank", "place_id", "place", "similarity", "incidents"))

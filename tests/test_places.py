@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from delaylens.plans import jobs, places
 
@@ -55,3 +56,35 @@ def test_areas_across_the_date_line(spark):
                                   "place_id bigint, latitude double, longitude double, incidents bigint, total_delay bigint")
     got = {(r.area_id, r.places, r.total_delay) for r in places.hotspot_areas(layer).collect()}
     assert got == {(1, 2, 1), (3, 2, 2), (5, 1, None)}
+
+
+def test_candidates_equal_all_pairs(spark, sf001):
+    """Every unplaced location against every listed place, by the weights of shared three-character runs."""
+    def form(text):
+        return " ".join(text.upper().replace("\u00a0", " ").split())
+
+    points = [(1, "King St"), (2, "KING  ST AND QUEEN AVE"), (3, "Queen Ave"), (4, "king st"), (5, "Ab"), (6, None), (7, "Dock")]
+    points = spark.createDataFrame([(i, p, None if i == 7 else 1.0, 1.0) for i, p in points],
+                                   "place_id bigint, place string, latitude double, longitude double")
+    notes = ["King St", "long note: bus held at  king st and queen ave until noon", "KING STREET", "queen", "ab", "Dock", "", None, "Queen Ave."]
+    made_up = spark.createDataFrame([(n,) for n in notes + notes[:3]], "location string")
+    landed = jobs.DelayTables(spark, sf001)
+    for incidents, listed in ((made_up, points), (landed.incidents("bus", "streetcar").select("location"),
+                                                  spark.read.parquet(f"{sf001}/place_points.parquet"))):
+        entries = {}
+        for p in sorted(listed.collect(), key=lambda p: p.place_id):
+            if None not in (p.place, p.latitude, p.longitude):
+                entries.setdefault(form(p.place), p)
+        grams = {f: {f[i:i + 3] for i in range(len(f) - 2)} for f in entries}
+        held = Counter(g for own in grams.values() for g in own)
+        seen = Counter(form(r.location) for r in incidents.collect() if r.location is not None)
+        expected = set()
+        for place in set(seen) - set(entries):
+            has, found = {place[i:i + 3] for i in range(len(place) - 2)}, []
+            for f, own in grams.items():
+                weight = {g: math.log(len(entries) / held[g]) for g in own}
+                similarity = round(sum(w for g, w in weight.items() if g in has) / (sum(weight.values()) or math.inf), 6)
+                if similarity >= 0.6:
+                    found.append((-similarity, entries[f].place_id, entries[f].place))
+            expected |= {(place, rank, i, p, -s, seen[place]) for rank, (s, i, p) in enumerate(sorted(found)[:3], 1)}
+        assert {tuple(r) for r in places.unplaced_location_candidates(incidents, listed).collect()} == expected and expected

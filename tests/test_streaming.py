@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from delaylens.plans import reports
 from delaylens.plans.jobs import DelayTables
-from delaylens.streaming import daily_counts, hotspot_alerts, monthly_totals
+from delaylens.sources.raw import FEEDS
+from delaylens.streaming import daily_counts, hotspot_alerts, joint_disruptions, monthly_totals
 from delaylens.streaming.feeds import stream_feed, stream_landed_tables
 
 
@@ -91,3 +96,38 @@ def test_tables_stream_alike_as_one_file_and_as_a_folder(spark, odd, scratch):
         query.awaitTermination()
         counts.append(spark.table(f"landed_{at}").count())
     assert counts == [t.bus_raw.count()] * 2
+
+
+def test_joint_disruptions_in_any_split(spark, scratch):
+    """Made-up incidents of both feeds, in order of day, each feed in its own number of files."""
+    rng = random.Random(9)
+    first = dt.datetime(2022, 12, 30)
+    clocks = {m: f"{m // 60 % 12 or 12}:{m % 60:02}:00 {'AM' if m < 720 else 'PM'}" for m in (0, 1, 20, 30, 31, 700, 730, 1410, 1439)}
+    rows, seen = {}, {}
+    for service, column in (("bus", "route"), ("streetcar", "line")):
+        found = [(first + dt.timedelta(days=rng.randint(0, 5)), rng.choice(list(clocks)), rng.choice(["King St", "KING  ST ", "Queen"]))
+                 for _ in range(120)]
+        seen[service] = Counter((" ".join(p.upper().split()), d + dt.timedelta(minutes=m)) for d, m, p in found)
+        found = [(d, "1", clocks[m], p) for d, m, p in sorted(found, key=lambda r: r[0])]
+        rows[service] = (column, [*found, (first + dt.timedelta(days=5), "1", "soon", "Queen"), (first + dt.timedelta(days=5), "RAD", "1:00:00 AM", "Queen")])
+    near = dt.timedelta(minutes=30)
+    expected = {}
+    for (place, at), n in seen["bus"].items():
+        others = sum(m for (p, t), m in seen["streetcar"].items() if p == place and abs(t - at) <= near)
+        if others:
+            expected[place, at] = (n, others)
+
+    for split in ({"bus": 1, "streetcar": 1}, {"bus": 2, "streetcar": 5}):
+        streams, root = {}, f"{scratch}/{split['bus']}"
+        for service, (column, found) in rows.items():
+            names = [f.name for f in FEEDS[service].schema.fields]
+            size = -(-len(found) // split[service])
+            for start in range(0, len(found), size):
+                part = [tuple(dict(zip(("date", column, "time", "location"), r)).get(n) for n in names) for r in found[start:start + size]]
+                spark.createDataFrame(part, FEEDS[service].schema).coalesce(1).write.mode("append").parquet(f"{root}/in/{service}")
+            streams[service] = stream_feed(spark, f"{root}/in/{service}", service, "*.parquet", max_files_per_trigger=1)
+        got = joint_disruptions.run_joint_disruptions(spark, streams, f"{root}/out", f"{root}/ckpt")
+        assert {(r.place, r.bus_time): (r.bus_incidents, r.streetcar_incidents) for r in got.collect()} == expected
+        # another run finds nothing new and changes nothing
+        again = joint_disruptions.run_joint_disruptions(spark, streams, f"{root}/out", f"{root}/ckpt")
+        assert again.count() == len(expected) > 0
