@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,29 +29,48 @@ from pyspark.sql import types as T
 from delaylens.llm.numbering import numbered
 from delaylens.operators.storing import stored
 
-#: Documents tokenized at a time, and words whose ids a task remembers.
-SLICE_ROWS, KNOWN_WORDS = 2_500, 800_000
+#: Documents tokenized at a time, words whose ids a worker remembers, and words encoded at a time.
+SLICE_ROWS, KNOWN_WORDS, ENCODED_WORDS = 2_500, 800_000, 10_000
 
 
-@lru_cache(maxsize=2)
-def _word_ids(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
-    """Little-endian 32-bit ids of words, remembered between the batches of a worker."""
-    from tokenizers import Tokenizer
+class _KnownWords:
+    """The ids of words met before, kept in flat arrays by each worker from batch to batch."""
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    known: dict[str, bytes] = {}
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
 
-    def ids(words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in known]
-        if len(known) + len(new) > KNOWN_WORDS:
-            known.clear()
-            new = words
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        return [known[w] for w in words]
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._clear()
 
-    return ids
+    def _clear(self) -> None:
+        self.words, self.ids, self.ends = pa.array([], pa.large_string()), np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def _learn(self, words: pa.Array) -> None:
+        found = [self.ids]
+        sizes = []
+        for row in range(0, len(words), ENCODED_WORDS):
+            coded = self.tokenizer.encode_batch_fast(words.slice(row, ENCODED_WORDS).to_pylist(), add_special_tokens=False)
+            found.append(np.array([i for word in coded for i in word.ids], "<u4"))
+            sizes += [len(word) for word in coded]
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = np.concatenate(found)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64)])
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each of these distinct words stands among the known ones."""
+        at = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().astype(np.int64)
+        new = at < 0
+        if new.any() and len(self.words) + new.sum() > KNOWN_WORDS:
+            self._clear()
+            new[:] = True
+        if new.any():
+            at[new] = len(self.words) + np.arange(new.sum())
+            self._learn(words.filter(pa.array(new)))
+        return at
+
+
+_known_words = lru_cache(maxsize=1)(_KnownWords)
 
 
 def token_ids(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
@@ -62,14 +81,12 @@ def token_ids(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndar
     """
     words = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
     coded = words.flatten().dictionary_encode()
-    parts = _word_ids(tokenizer_file)(coded.dictionary.to_pylist())
-    pool = np.frombuffer(b"".join(parts), "<u4")
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-    code = coded.indices.to_numpy()
-    length = sizes[code]
+    known = _known_words(tokenizer_file)
+    place = known.places(coded.dictionary)[coded.indices.to_numpy()]
+    first = known.ends[place]
+    length = known.ends[place + 1] - first
     ends = np.concatenate([[0], np.cumsum(length)])
-    first = (np.cumsum(sizes) - sizes)[code]
-    ids = pool[np.repeat(first - ends[:-1], length) + np.arange(ends[-1])]
+    ids = known.ids[np.repeat(first - ends[:-1], length) + np.arange(ends[-1])]
     at = words.offsets.to_numpy()
     return ids, ends[at - at[0]]
 
