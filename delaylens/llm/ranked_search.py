@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,7 +31,7 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: The same in lower-cased UTF-8.
 _TERM_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
 #: A shard ends with the document that brings it to this many, or to this many bytes of text.
-SHARD_DOCUMENTS, SHARD_BYTES = 16_384, 64 << 20
+SHARD_DOCUMENTS, SHARD_BYTES = 16_384, 24 << 20
 #: Documents of a term that are compressed together.
 BLOCK = 256
 #: Queries that search a shard together.
@@ -74,17 +74,20 @@ def _shard(number: int, ids: list[int | None], texts: list[bytes], documents: in
     order = sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i]))
     numbers: dict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
-    found, sizes = array("i"), []
+    terms, times, distinct, sizes = array("i"), array("i"), [], []
     for i in order:
-        words = _TERM_BYTES.findall(texts[i].lower())
-        found.extend(map(numbers.__getitem__, words))
-        sizes.append(len(words))
-    # one number for each term in a document, ordered by term, then by document
-    pairs, times = np.unique(np.frombuffer(found, np.int32).astype(np.int64) * len(order)
-                             + np.repeat(np.arange(len(order)), sizes), return_counts=True)
-    terms, docs = np.divmod(pairs, max(len(order), 1))
+        counted = Counter(_TERM_BYTES.findall(texts[i].lower()))
+        terms.extend(map(numbers.__getitem__, counted))
+        times.extend(counted.values())
+        distinct.append(len(counted))
+        sizes.append(counted.total())
+    # by term, and by document within a term
+    by_term = np.argsort(np.frombuffer(terms, np.int32), kind="stable")
+    terms, times = (np.frombuffer(x, np.int32)[by_term] for x in (terms, times))
+    docs = np.repeat(np.arange(len(order), dtype=np.int32), distinct)[by_term]
+    del by_term
     norms = 75 + 25 * np.array(sizes, np.int64) * documents // max(length, 1)
-    impacts = (1_000_000_000 * times // (1000 * times + 12 * norms[docs])).astype(np.int32)
+    impacts = (1_000_000_000 * times.astype(np.int64) // (1000 * times.astype(np.int64) + 12 * norms[docs])).astype(np.int32)
 
     starts = np.searchsorted(terms, np.arange(len(numbers) + 1))
     counts = np.diff(starts)
@@ -92,16 +95,16 @@ def _shard(number: int, ids: list[int | None], texts: list[bytes], documents: in
     first = np.cumsum(blocks) - blocks
     at = np.repeat(starts[:-1], blocks) + BLOCK * (np.arange(blocks.sum()) - np.repeat(first, blocks))
     ends = np.r_[at[1:], len(docs)].astype(np.int64) if len(at) else at
-    packed = np.ascontiguousarray(np.stack([docs.astype(np.int32), impacts], axis=1))
     codec = pa.Codec(_CODEC)
-    data = [codec.compress(packed[a:b].T.tobytes(), asbytes=True) for a, b in zip(at, ends)]
+    data = [codec.compress(docs[a:b].tobytes() + impacts[a:b].tobytes(), asbytes=True)
+            for a, b in zip(at.tolist(), ends.tolist())]
     offsets = pa.array(np.r_[0, np.cumsum(blocks)].astype(np.int32))
     peaks = np.maximum.reduceat(impacts, at) if len(at) else impacts
     postings = pa.record_batch({
         "shard": pa.array(np.full(len(numbers), number), pa.int64()),
         "term": pa.array([t.decode() for t in numbers], pa.string()),
         "documents": pa.array(counts.astype(np.int32)),
-        "last": pa.ListArray.from_arrays(offsets, pa.array(docs[ends - 1].astype(np.int32))),
+        "last": pa.ListArray.from_arrays(offsets, pa.array(docs[ends - 1])),
         "peak": pa.ListArray.from_arrays(offsets, pa.array(peaks)),
         "blocks": pa.ListArray.from_arrays(offsets, pa.array(data, pa.binary())),
         "doc_ids": pa.nulls(len(numbers), pa.list_(pa.int64())),
