@@ -21,7 +21,7 @@ from delaylens.plans import tables
 from delaylens.plans.refresh import ALL_TABLE, BUS_TABLE, PUBLISHED, ROAD_TABLE, STREETCAR_TABLE, SUBWAY_TABLE
 from delaylens.sources.warehouse import Warehouse
 
-#: (load, source_file, sizes): a row per workbook when a load starts, one without a workbook when it has ended.
+#: (load, source_file, sizes, ended): a row per workbook when a load starts, and one with ``ended`` when it is over.
 WORKBOOK_LOG = "published_workbooks"
 
 
@@ -29,6 +29,11 @@ def _workbooks(raws: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [raw.select("source_file") for raw in raws.values()]).distinct()
 
 
+def _named(log: DataFrame) -> tuple[DataFrame, Column]:
+    """The log's workbooks and the condition that joins a row to its own."""
+    return log.select(F.col("source_file").alias("_logged")), F.col("source_file").eqNullSafe(F.col("_logged"))
+
+
 def _sizes(warehouse: Warehouse) -> dict[str, int]:
     return {r["table_name"]: r["row_count"] for r in warehouse.row_counts(PUBLISHED).collect()}
 
@@ -41,14 +46,14 @@ def _note_start(workbooks: DataFrame, sizes: Mapping[str, int], warehouse: Wareh
     load = uuid.uuid4().hex
     noted = _size_map(sizes)
     # one file, so that a load is noted as a whole or not at all
-    warehouse.append(workbooks.select(F.lit(load).alias("load"), "source_file", noted.alias("sizes")).coalesce(1),
-                     WORKBOOK_LOG)
+    warehouse.append(workbooks.select(F.lit(load).alias("load"), "source_file", noted.alias("sizes"),
+                                      F.lit(False).alias("ended")).coalesce(1), WORKBOOK_LOG)
     return load
 
 
 def _note_end(load: str, warehouse: Warehouse) -> None:
-    end = warehouse.spark.createDataFrame([(load, None, None)],
-                                          "load string, source_file string, sizes map<string,bigint>")
+    end = warehouse.spark.createDataFrame([(load, None, None, True)],
+                                          "load string, source_file string, sizes map<string,bigint>, ended boolean")
     warehouse.append(end.coalesce(1), WORKBOOK_LOG)
 
 
@@ -59,8 +64,8 @@ def note_published(raws: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
 
 def _append_load(load: str, before: Mapping[str, int], raws: Mapping[str, DataFrame], code_sheet: DataFrame,
                  warehouse: Warehouse) -> None:
-    own = warehouse.read(WORKBOOK_LOG).where((F.col("load") == load) & F.col("source_file").isNotNull())
-    new = {s: raw.join(own.select("source_file"), "source_file", "left_semi") for s, raw in raws.items()}
+    own = warehouse.read(WORKBOOK_LOG).where((F.col("load") == load) & ~F.col("ended"))
+    new = {s: raw.join(*_named(own), "left_semi") for s, raw in raws.items()}
     bus, streetcar = tables.bus_delays(new["bus"]), tables.streetcar_delays(new["streetcar"])
     subway = tables.subway_delays(new["subway"], tables.delay_code_lookup(code_sheet))
     rows = {BUS_TABLE: bus, SUBWAY_TABLE: subway, STREETCAR_TABLE: streetcar,
@@ -79,17 +84,17 @@ def publish_new_workbooks(raws: Mapping[str, DataFrame], code_sheet: DataFrame,
     """Append the rows of workbooks not published yet; each table's size before and after, and the rows added.
 
     ``raws`` holds the sheet rows per service.  The workbook decides whether
-    a row is new, not its date.  The tables and their record must exist (see
+    a row is new, not its date; rows without one count as one workbook.  The tables and their record must exist (see
     ``note_published``).
     """
     at_start = _sizes(warehouse)
     log = warehouse.read(WORKBOOK_LOG)
-    stopped = (log.groupBy("load").agg(F.count_if(F.col("source_file").isNull()).alias("ends"),
+    stopped = (log.groupBy("load").agg(F.count_if("ended").alias("ends"),
                                        F.first("sizes", ignorenulls=True).alias("sizes"))
                .where("ends = 0").collect())  # at most one: a run finishes it before it starts another
     for load in stopped:
         _append_load(load["load"], load["sizes"], raws, code_sheet, warehouse)
-    new = _workbooks(raws).join(log.where("source_file is not null"), "source_file", "left_anti")
+    new = _workbooks(raws).join(*_named(log.where("not ended")), "left_anti")
     if not new.isEmpty():
         before = _sizes(warehouse)
         _append_load(_note_start(new, before, warehouse), before, raws, code_sheet, warehouse)

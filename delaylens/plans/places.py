@@ -43,24 +43,36 @@ def great_circle_metres(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Colu
     return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(part, F.lit(1.0))))
 
 
-def _neighbours(places: DataFrame, metres: float) -> DataFrame:
-    """(src, dst) for places at most ``metres`` apart.
+def _links(places: DataFrame, metres: float) -> DataFrame:
+    """(src, dst): enough links between places at most ``metres`` apart to join all that chain together.
 
-    Places are put into cubes, ``metres`` wide, of the space around the
-    earth's centre, so that neighbours are in the same or touching cubes
-    wherever on earth they are.
+    Places are put into cubes of the space around the earth's centre, so that
+    neighbours are in nearby cubes wherever on earth they are.  A cube is so
+    small that all its places belong together; each is linked to the first.
+    Two cubes need one link, if any of their places are near enough.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    cubes = places.select("place_id", "latitude", "longitude",
-                          *[F.floor(at * EARTH_RADIUS / metres).alias(axis) for axis, at in axes.items()])
-    around = cubes
+    # the diagonal of a cube is a little shorter than the distance
+    cubes = places.select("place_id", "latitude", "longitude", *[
+        F.floor(at * EARTH_RADIUS * 1.74 / metres).alias(axis) for axis, at in axes.items()])
+    cubes = stored(cubes, "place-cubes")
+    first = cubes.groupBy(*axes).agg(F.min("place_id").alias("dst"))
+    within = cubes.join(first, list(axes)).where("place_id != dst").select(F.col("place_id").alias("src"), "dst")
+
+    # places on one point are compared once
+    points = cubes.groupBy(*axes, "latitude", "longitude").agg(F.min("place_id").alias("place_id"))
+    around = points
     for axis in axes:
-        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+        around = around.withColumn(f"to_{axis}", F.explode(F.sequence(F.col(axis) - 2, F.col(axis) + 2)))
+    other = F.struct(*[F.col(f"b.{axis}") for axis in axes])
     apart = great_circle_metres(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude"))
-    return (cubes.alias("a").join(around.alias("b"), list(axes))
-            .where((F.col("a.place_id") < F.col("b.place_id")) & (apart <= metres))
-            .select(F.col("a.place_id").alias("src"), F.col("b.place_id").alias("dst")))
+    between = (points.alias("a").join(around.alias("b"), [F.col(f"a.{axis}") == F.col(f"b.to_{axis}") for axis in axes])
+               .where((F.struct(*[F.col(f"a.{axis}") for axis in axes]) < other) & (apart <= metres))
+               .groupBy(*[F.col(f"a.{axis}") for axis in axes], other)
+               .agg(F.min(F.struct(F.col("a.place_id").alias("src"), F.col("b.place_id").alias("dst"))).alias("link"))
+               .select("link.*"))
+    return within.unionByName(between)
 
 
 def hotspot_areas(layer: DataFrame, metres: float = 200.0) -> DataFrame:
@@ -71,7 +83,7 @@ def hotspot_areas(layer: DataFrame, metres: float = 200.0) -> DataFrame:
     """
     places = stored(layer.where("place_id is not null"), "map-places")
     areas = connected_components(places.select(F.col("place_id").alias("node")).distinct(),
-                                 _neighbours(places, metres))
+                                 _links(places, metres))
     return (places.join(areas, F.col("place_id") == F.col("node"))
             .groupBy(F.col("component").alias("area_id"))
             .agg(F.count(F.lit(1)).alias("places"), F.avg("latitude").alias("latitude"),

@@ -15,9 +15,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from delaylens.plans import tables
+from delaylens.sources.paths import is_folder
 from delaylens.streaming.feeds import run_to_end
 
 KEYS = ["Location", "Date"]
@@ -37,11 +37,9 @@ def publish_alerts(spark: SparkSession, out_path: str, threshold: int) -> Callab
         hot = batch.where(F.col("incidents") >= threshold)
         hot.write.mode("overwrite").parquet(f"{counts_path}/epoch={epoch_id}")
         fresh = spark.read.parquet(f"{counts_path}/epoch={epoch_id}")
-        try:
+        if is_folder(spark, alerts_path):
             alerted = spark.read.parquet(alerts_path).where(F.col("epoch") < epoch_id).select(*KEYS)
             fresh = fresh.join(alerted, KEYS, "left_anti")
-        except AnalysisException:
-            pass
         (fresh.withColumn("alert_batch", F.lit(epoch_id))
          .write.mode("overwrite").parquet(f"{alerts_path}/epoch={epoch_id}"))
     return write
@@ -63,8 +61,7 @@ def alert_log(spark: SparkSession, out_path: str) -> DataFrame:
 
 def alerted_pairs(spark: SparkSession, out_path: str) -> DataFrame:
     """Each alerted pair with its latest count."""
-    try:
-        published = spark.read.parquet(f"{out_path}/counts")
-    except AnalysisException:
+    if not is_folder(spark, f"{out_path}/counts"):
         return spark.createDataFrame([], "Location string, Date date, incidents bigint")
+    published = spark.read.parquet(f"{out_path}/counts")
     return published.groupBy(*KEYS).agg(F.max("incidents").alias("incidents"))

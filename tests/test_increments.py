@@ -27,11 +27,14 @@ def _same(a, b):
 
 def test_new_workbooks_are_added_once(spark, odd, scratch):
     t = DelayTables(spark, odd)
-    raws = {"bus": t.bus_raw, "streetcar": t.streetcar_raw, "subway": t.subway_raw}
+    # some rows lost the name of their workbook
+    named = F.when(F.col("vehicle") % 7 != 0, F.col("source_file"))
+    raws = {s: raw.withColumn("source_file", named)
+            for s, raw in (("bus", t.bus_raw), ("streetcar", t.streetcar_raw), ("subway", t.subway_raw))}
     earlier = {s: raw.where(file_year(F.col("source_file")) < 2023) for s, raw in raws.items()}
     warehouse, whole = Warehouse(spark, f"{scratch}/parts"), Warehouse(spark, f"{scratch}/whole")
     refresh.refresh_tables(*[earlier[s] for s in ("bus", "streetcar", "subway")], t.code_sheet, warehouse)
-    refresh.refresh_tables(t.bus_raw, t.streetcar_raw, t.subway_raw, t.code_sheet, whole)
+    refresh.refresh_tables(*[raws[s] for s in ("bus", "streetcar", "subway")], t.code_sheet, whole)
     increments.note_published(earlier, warehouse)
     with pytest.raises(InterruptedError):
         increments.publish_new_workbooks(raws, t.code_sheet, Stopping(spark, f"{scratch}/parts"))

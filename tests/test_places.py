@@ -50,6 +50,13 @@ def test_areas_equal_all_pairs(spark, sf001):
         assert math.isclose(row.latitude, sum(p.latitude for p in own) / len(own))
 
 
+def test_many_places_on_one_point_need_few_links(spark):
+    layer = spark.range(3000).selectExpr("id place_id", "43.0 latitude", "-79.0 longitude").unionByName(
+        spark.createDataFrame([(9000, 43.0015, -79.0), (9001, 43.01, -79.0)], "place_id bigint, latitude double, longitude double"))
+    links = places._links(layer, 200.0)
+    assert links.count() == 3000 and links.where("src = 9000 or dst = 9000").count() == 1
+
+
 def test_areas_across_the_date_line(spark):
     layer = spark.createDataFrame([(1, 0.0, 179.9999, 1, 1), (2, 0.0, -179.9999, 1, None), (3, 89.99999, 0.0, 1, 1),
                                    (4, 89.99999, 180.0, 1, 1), (5, 0.0, 0.0, 1, None)],
