@@ -151,13 +151,18 @@ def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 2, id_col:
     ``n_spans`` counts the runs of removed bytes.  ``kept`` holds the
     remaining bytes of documents that lose some and is null for the others,
     whose text stays as it is; a cut may part a character.  A null text is
-    an empty one.  Ids must be whole numbers that tell documents apart; a
-    row without one keeps its text and repeats nothing.  Other columns are
-    not read, and an empty table gives no rows.
+    an empty one.  Ids must be whole numbers that tell documents apart; rows
+    equal in id and text are one document and each get its result.  A row
+    without an id keeps its text and repeats nothing.  Other columns are not
+    read, and an empty table gives no rows.
     """
     text = F.encode(F.coalesce(text_col, F.lit("")), "UTF-8")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
     long_enough = texts.where((F.octet_length("text") >= length) & F.col("id").isNotNull())
+    repeated = stored(texts.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
+    if not repeated.isEmpty():
+        long_enough = stored(long_enough.join(repeated, "id", "left_anti").unionByName(
+            long_enough.join(repeated, "id", "left_semi").distinct()), "distinct-documents")
     # equal shares of the ids, which a small sketch tells well enough
     shares = [i / batches for i in range(1, batches)]
     bounds = sorted(long_enough.agg(F.percentile_approx("id", shares, 1_000)).first()[0] or []) if shares else []

@@ -43,6 +43,16 @@ def texts():
     return [(i, t, None) for i, t in enumerate(rows)]
 
 
+def test_repeated_rows_keep_their_text_in_any_file_layout(spark):
+    """Rows equal in id and text are one document, whether one task reads them or several."""
+    passage = words(random.Random(6), 60)
+    rows = [(1, passage, None), (2, "new " + passage, None)]
+    for parts in (1, 4):
+        docs = spark.createDataFrame(rows * 3, DOCS).repartition(parts)
+        got = sorted((r.doc_id, r.n_removed, r.n_spans) for r in remove_repeats(docs).collect())
+        assert got == [(1, 0, 0)] * 3 + [(2, len(passage), 1)] * 3
+
+
 def test_repeats_match_brute_force_over_several_batches(spark, texts):
     seen, expected = set(), {}
     for i, text, _ in texts:
