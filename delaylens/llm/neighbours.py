@@ -157,15 +157,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, conf
 
     The row with the query's own id is no candidate.  Equal scores rank by
     id.  Vectors that are null, zero or hold a null or non-finite component
-    take no part, nor do rows without an id.  Neighbours have the length of the query's vector; lengths are searched
-    one after another.  A repeated row is a
-    candidate each time; ids must be whole numbers.  An empty table gives no
-    rows, and other columns are not read.
+    take no part, nor do rows without an id.  Neighbours have the length of
+    the query's vector; lengths are searched one after another.  A repeated
+    row is a candidate each time, but a query that is repeated is answered
+    once; ids must be whole numbers.  An empty table gives no rows, and other
+    columns are not read.
     """
-    good = vectors.where(usable(vector_col) & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"),
-                                                    F.col(vector_col).cast("array<double>").alias("vector"))
-    asked = queries.where(usable(vector_col) & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"),
-                                                     F.col(vector_col).cast("array<double>").alias("vector"))
+    good, asked = [rows.where(usable(vector_col) & F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+        for rows in (vectors, queries)]
+    asked = asked.distinct()
     size = F.size("vector")
     widths = [r[0] for r in good.select(size).distinct().collect()] or [1]
     return reduce(DataFrame.unionByName, [

@@ -250,3 +250,12 @@ def test_empty_tables_give_no_rows(spark):
                    pack_documents(docs, tokenizer), pseudonymised(docs, "key"), near_duplicate_vectors(vectors),
                    nearest_neighbours(vectors, vectors), mix_documents(docs, labelled, {"en": 1.0})):
         assert result.count() == 0
+
+
+def test_a_repeated_query_is_answered_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(8)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = spark.createDataFrame([rows[0], rows[0], rows[7]], vectors.schema)
+    got = nearest_neighbours(vectors, asked, k=3).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [
+        (0, 1, 1), (0, 2, 2), (0, 3, 3), (7, 1, 6), (7, 2, 5), (7, 3, 4)]
