@@ -80,6 +80,6 @@ def run_joint_disruptions(spark: SparkSession, streams: dict[str, DataFrame], ou
     counts, pairs = f"{out_path}/counts", f"{out_path}/pairs"
     run_to_end(stored_incidents(streams).writeStream.foreachBatch(_store_counts(counts)), f"{checkpoint}/counts")
     stored_counts = spark.readStream.schema(COUNTS_SCHEMA).parquet(f"{counts}/batch-*")
-    run_to_end(joint_counts_stream(stored_counts, within, allowed_lateness).writeStream.format("parquet")
-               .option("path", pairs), f"{checkpoint}/pairs")
-    return joint_disruptions(spark.read.parquet(pairs))
+    joint = joint_counts_stream(stored_counts, within, allowed_lateness)
+    run_to_end(joint.writeStream.format("parquet").option("path", pairs), f"{checkpoint}/pairs")
+    return joint_disruptions(spark.read.schema(joint.schema).parquet(pairs))

@@ -131,3 +131,11 @@ def test_joint_disruptions_in_any_split(spark, scratch):
         # another run finds nothing new and changes nothing
         again = joint_disruptions.run_joint_disruptions(spark, streams, f"{root}/out", f"{root}/ckpt")
         assert again.count() == len(expected) > 0
+
+
+def test_nothing_joint(spark, scratch):
+    streams = {}
+    for service in ("bus", "streetcar"):
+        spark.createDataFrame([], FEEDS[service].schema).coalesce(1).write.parquet(f"{scratch}/{service}")
+        streams[service] = stream_feed(spark, f"{scratch}/{service}", service, "*.parquet")
+    assert joint_disruptions.run_joint_disruptions(spark, streams, f"{scratch}/out", f"{scratch}/ckpt").count() == 0
