@@ -13,8 +13,9 @@ Documents arrive in batches.  A batch's sorted suffixes are merged with
 those of each level of the index and scanned once for equal grams; then they
 become a level, and levels of similar size are merged, so that there are
 only logarithmically many.  An equal context is a repeat as a whole.  Where
-only part of a context is repeated, at the ends of a passage, the strings in
-it are compared one by one.
+only part of a context may be repeated, at the ends of a passage, its text is
+sent to the others with its gram; there the suffixes of all of them are sorted
+by their text and scanned for neighbours that begin alike.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from delaylens.llm.minhash import mixed
 from delaylens.operators.storing import stored
 
 GRAM = 24
-#: Bytes of text that a task indexes at a time.
-SLICE_BYTES = 1_000_000
+#: Bytes of text that a task indexes at a time, and contexts with one gram that a task compares at most.
+SLICE_BYTES, GRAM_ROWS = 1_000_000, 20_000
 _BASE = 0x5851F42D4C957F2D
 _VALUES = np.random.default_rng(11).integers(1, 2**63, 256).astype(np.uint64)
 
@@ -102,6 +103,27 @@ def anchored_suffixes(rows: pd.DataFrame, length: int) -> pd.DataFrame:
                                            start_in.astype(np.int32), n.astype(np.int32), known))))
 
 
+def repeated_strings(contexts: pd.DataFrame, length: int) -> tuple[pd.DataFrame, np.ndarray]:
+    """Runs (id, start, n) of strings that an earlier row or place holds, and which rows hold a new one.
+
+    All suffixes of the rows' ``body`` that are long enough are sorted by
+    their first ``length`` bytes, equal ones in the order of the rows.
+    """
+    at, row, place = _starts(contexts.body, length)
+    data = np.frombuffer(b"".join(contexts.body), np.uint8)
+    suffixes = np.lib.stride_tricks.sliding_window_view(data, length)[at].view(f"S{length}").ravel()
+    order = np.argsort(suffixes, kind="stable")
+    ordered = suffixes[order]
+    again = np.zeros(len(at), bool)
+    again[order[1:]] = ordered[1:] == ordered[:-1]
+    goes_on = again[1:] & again[:-1] & (row[1:] == row[:-1])
+    first = np.flatnonzero(again & ~np.concatenate([[False], goes_on]))
+    last = np.flatnonzero(again & ~np.concatenate([goes_on, [False]]))
+    runs = pd.DataFrame({"id": contexts.id.to_numpy()[row[first]],
+                         "start": contexts.start.to_numpy()[row[first]] + place[first], "n": last - first + 1})
+    return runs, np.bincount(row[~again], minlength=len(contexts)) > 0
+
+
 class RepeatIndex:
     """Levels of suffixes of the batches so far, the largest first."""
 
@@ -129,22 +151,57 @@ class RepeatIndex:
             rows = rows.unionByName(level.withColumns({"known": F.lit(False), "old": F.lit(True)}))
         place = F.struct("id", "start")
         same, gram = Window.partitionBy("gram", "context"), Window.partitionBy("gram")
-        scanned = (rows.withColumn("first", F.min(place).over(same) == place)
-                   .withColumn("mixed", F.min("context").over(gram) != F.max("context").over(gram))
+        # by gram first, so that the rows are shuffled only once
+        scanned = (rows.withColumn("mixed", F.min("context").over(gram) != F.max("context").over(gram))
+                   .withColumn("first", F.min(place).over(same) == place)
                    .withColumn("whole", F.col("known") | ~F.col("first")))
         matters = F.col("whole") | F.col("mixed")
+        found = ["id", "start", "n", "whole", F.when(~F.col("whole"), F.col("gram")).alias("gram")]
         if last:
-            return stored(scanned.where(matters).select("id", "start", "n", "whole"), "repeats")
+            return stored(scanned.where(matters).select(*found), "repeats")
         scanned = stored(scanned.where(~F.col("old") | matters), "suffixes")
         level = scanned.where("first and not known and not old").select("gram", "context", "id", "start", "n")
         self.levels.append((level.count(), level))
         while len(self.levels) > 1 and self.levels[-2][0] < 2 * self.levels[-1][0]:
             (a, older), (b, newer) = self.levels[-2:]
             self.levels[-2:] = [(a + b, stored(older.unionByName(newer), "suffix-level"))]
-        return scanned.where(matters).select("id", "start", "n", "whole")
+        return scanned.where(matters).select(*found)
+
+
+def _partly_repeated(touched: DataFrame, mixed_runs: DataFrame, length: int) -> DataFrame:
+    """(id, start, n): runs of repeated strings in contexts that are not repeated as a whole.
 
+    Contexts meet by gram.  Those of a gram that very many share are first
+    cut into single strings, which meet by their own hash.
+    """
+    contexts = touched.select("id", F.explode(F.expr(
+        "transform(filter(runs, r -> not r.whole), r -> struct(r.gram as key, r.start as start,"
+        f" substring(text, r.start + 1, r.n + {length - 1}) as body))")).alias("context")).select("id", "context.*")
+    frequent = stored(mixed_runs.groupBy(F.col("gram").alias("key")).count().where(F.col("count") > GRAM_ROWS)
+                      .select("key"), "frequent-grams")
+    single = (contexts.join(frequent, "key", "left_semi")
+              .select("id", "start", F.explode(F.expr(
+                  f"transform(sequence(0, octet_length(body) - {length}), i -> struct(i, substring(body, i + 1, {length})"
+                  " as body))")).alias("string"))
+              .select(F.xxhash64("string.body").alias("key"), "id", (F.col("start") + F.col("string.i")).alias("start"),
+                      "string.body"))
+    together = contexts.join(frequent, "key", "left_anti").select("key", "id", "start", "body").unionByName(single)
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for rows in batches:
+            held = rows if held is None else pd.concat([held, rows], ignore_index=True)
+            if len(held):
+                runs, new = repeated_strings(held, length)
+                yield runs
+                # the next batch may go on with the last key
+                held = held[new & (held.key == held.key.iloc[-1]).to_numpy()]
+
+    return (together.repartition("key").sortWithinPartitions("key", "id", "start")
+            .mapInPandas(scan, "id long, start int, n int"))
 
-def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 2, id_col: str = "doc_id",
+
+def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 3, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every row of ``docs``.
 
@@ -172,45 +229,20 @@ def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 2, id_col:
         batch = batch if high is None else batch.where(F.col("id") <= high)
         part = index.add(batch, last=high is None)
         found = part if found is None else found.unionByName(part)
-    runs = found.groupBy("id").agg(F.collect_set(F.struct("start", "n", "whole")).alias("runs"))
+    runs = found.groupBy("id").agg(F.collect_set(F.struct("start", "n", "whole", "gram")).alias("runs"))
     touched = stored(long_enough.join(runs, "id"), "texts-with-repeats")
-
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Hashes of the strings in partly repeated contexts; ``known`` ones were seen in these texts."""
-        for rows in batches:
-            for own in _slices(rows):
-                hashes = Rolling(b"".join(own.text))
-                sizes = own.text.map(len)
-                parts = [(i, o, r["start"], r["n"]) for i, o, rs in zip(own.id, sizes.cumsum() - sizes, own.runs)
-                         for r in rs if not r["whole"]]
-                ids, offset, start, n = np.array(parts, np.int64).reshape(-1, 4).T
-                place = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-                ids, at = np.repeat(ids, n), np.repeat(offset, n) + place
-                value, check = hashes(at, at + length), hashes(at, at + length // 2)
-                order = np.lexsort([place, ids, value])
-                value, check, ids, place = (x[order] for x in (value, check, ids, place))
-                known = np.concatenate([[False], value[1:] == value[:-1]])[:len(value)]
-                value = np.where(known, mixed(value + place.astype(np.uint64) + mixed(ids.astype(np.uint64))), value)
-                yield pd.DataFrame({"value": value.view(np.int64), "check": check.astype(np.uint32).view(np.int32),
-                                    "id": ids, "place": place.astype(np.int32), "known": known})
-
-    where = F.struct("id", "place")
-    again = (touched.where("exists(runs, r -> not r.whole)")
-             .mapInPandas(strings, "value long, check int, id long, place int, known boolean")
-             .withColumn("first", F.min(where).over(Window.partitionBy("value", "check")))
-             .where(F.col("known") | (F.col("first") != where))
-             .groupBy("id").agg(F.collect_list("place").alias("places")))
+    again = (_partly_repeated(touched, found.where("not whole"), length)
+             .groupBy("id").agg(F.collect_set(F.struct("start", "n")).alias("parts")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
-            for doc, data, runs_, places in zip(rows.id, rows.text, rows.runs, rows.places):
+            for doc, data, runs_, parts in zip(rows.id, rows.text, rows.runs, rows.parts):
                 edges = np.zeros(len(data) + 1, np.int64)
-                whole = np.array([(r["start"], r["start"] + r["n"] - 1 + length) for r in runs_ if r["whole"]],
-                                 np.int64).reshape(-1, 2)
-                single = np.array([] if places is None else places, np.int64)
-                np.add.at(edges, np.concatenate([whole[:, 0], single]), 1)
-                np.add.at(edges, np.concatenate([whole[:, 1], single + length]), -1)
+                repeated = [r for r in runs_ if r["whole"]] + ([] if parts is None else list(parts))
+                start, n = np.array([(r["start"], r["n"]) for r in repeated], np.int64).reshape(-1, 2).T
+                np.add.at(edges, start, 1)
+                np.add.at(edges, start + n - 1 + length, -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 if gone.any():
                     kept = np.frombuffer(data, np.uint8)[~gone].tobytes()

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from delaylens.llm import repeats
 from delaylens.llm.grid_join import near_duplicate_vectors
 from delaylens.llm.minhash import dart_signatures, near_duplicate_documents
 from delaylens.llm.mixing import mix_documents
@@ -53,7 +54,7 @@ def test_repeated_rows_keep_their_text_in_any_file_layout(spark):
         assert got == [(1, 0, 0)] * 3 + [(2, len(passage), 1)] * 3
 
 
-def test_repeats_match_brute_force_over_several_batches(spark, texts):
+def test_repeats_match_brute_force_over_several_batches(spark, texts, monkeypatch):
     seen, expected = set(), {}
     for i, text, _ in texts:
         data = (text or "").encode()
@@ -65,7 +66,8 @@ def test_repeats_match_brute_force_over_several_batches(spark, texts):
         kept = bytes(b for b, g in zip(data, gone) if not g)
         expected[i] = (len(data), int(gone.sum()), int((np.diff(np.r_[0, gone.astype(int)]) == 1).sum()),
                        hashlib.sha256(kept).hexdigest())
-    for batches in (1, 4):
+    for batches, gram_rows in ((1, 20_000), (4, 20_000), (2, 1)):  # 1: every shared gram counts as frequent
+        monkeypatch.setattr(repeats, "GRAM_ROWS", gram_rows)
         got = remove_repeats(spark.createDataFrame(texts, DOCS), batches=batches).drop("kept").collect()
         assert {r[0]: tuple(r[1:]) for r in got} == expected
 
