@@ -220,8 +220,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 3, id_col:
     if not repeated.isEmpty():
         long_enough = stored(long_enough.join(repeated, "id", "left_anti").unionByName(
             long_enough.join(repeated, "id", "left_semi").distinct()), "distinct-documents")
-    # equal shares of the ids, which a small sketch tells well enough
-    shares = [i / batches for i in range(1, batches)]
+    # each batch is four times as large as the one before, so that rereading levels adds a third at most
+    shares = [(4**i - 1) / (4**batches - 1) for i in range(1, batches)]
     bounds = sorted(long_enough.agg(F.percentile_approx("id", shares, 1_000)).first()[0] or []) if shares else []
     index, found = RepeatIndex(length), None
     for low, high in zip([None, *bounds], [*bounds, None]):
