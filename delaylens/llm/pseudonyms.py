@@ -26,12 +26,15 @@ PATTERNS = {
     "email": r"(?<!\w)[A-Za-z0-9][\w.%+-]{0,63}+@[A-Za-z0-9][A-Za-z0-9-]*(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "address": rf"(?<!\d)(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     "phone": r"(?<![\d+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "date": r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\d/-])",
+    "abroad": r"(?<![\w+])(?:\+[2-9]\d(?:[ .-]?\(0\))?[ .-]?\(?\d{1,5}\)?(?:[ ./-]?\d){5,11}|0[1-9](?:[ .-]\d\d){4})(?!\d)",
+    "date": r"(?<![\d/-])(?<!\d\.)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-]|\.\d)",
     "security": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
     "card": r"(?<![\d-])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?![\d-])",
 }
 #: Dates from 1800-01-01 on, 400 times 365 days, are exchanged among themselves.
 FIRST_DATE, CYCLES, CYCLE_DAYS = "1800-01-01", 400, 365
+#: How dates are read; the first form that fits counts.
+DATE_FORMS = ["yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"]
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -132,14 +135,42 @@ def _phone(value: Column, key: str) -> Column:
     return _with(F.regexp_extract(value, r"\(?\d{3}\D{1,2}\d{3}\D\d{4}\z", 0), exchanged)
 
 
+def _phone_abroad(value: Column, key: str) -> Column:
+    """Country code and first digit stay; the rest is the same with the country code as without."""
+    head = F.regexp_extract(value, r"\A(?:0\d|\+\d\d(?:[ .-]?\(0\))?[ .-]?\(?\d)", 0)
+
+    def exchanged(own: Column) -> Column:
+        digits = _with(F.regexp_replace(own, r"\D", ""), lambda plain: permuted_text(plain, _mask(plain), key))
+        return F.concat(head, _with(digits, lambda other: _laid_out(other, own)))
+
+    return _with(F.substr(value, F.length(head) + 1), exchanged)
+
+
 def _date(value: Column, key: str) -> Column:
-    result = value
-    for form in ("dd/MM/yyyy", "MM/dd/yyyy", "yyyy-MM-dd"):
-        day = F.datediff(F.try_to_date(value, form), F.lit(FIRST_DATE).cast("date"))
+    """Another date in the same form.
+
+    Days of the month beyond 12 are exchanged among themselves: they decide
+    how a date with slashes is read, so its pseudonym is read the same way.
+    """
+    first = F.lit(FIRST_DATE).cast("date")
+
+    def moved(day: Column) -> Column:
         other = permuted_pair(F.floor(day / CYCLE_DAYS), day % CYCLE_DAYS, CYCLES, CYCLE_DAYS, key)
-        moved = F.date_add(F.lit(FIRST_DATE).cast("date"), (other["a"] * CYCLE_DAYS + other["b"]).cast("int"))
-        result = F.when(day.between(0, CYCLES * CYCLE_DAYS - 1), F.date_format(moved, form)).otherwise(result)
-    return result
+        return _with(other, lambda pair: (pair["a"] * CYCLE_DAYS + pair["b"]).cast("int"))
+
+    def late(day: Column) -> Column:
+        return F.day(F.date_add(first, day)) > 12
+
+    def exchanged(date: Column) -> Column:
+        # moved on until the day is of the same kind, mostly after one or two steps
+        other = F.aggregate(F.sequence(F.lit(1), F.lit(100)), moved(date["day"]), lambda day, _: F.when(
+            late(day) == late(date["day"]), day).otherwise(moved(day)))
+        return F.when(date["day"].between(0, CYCLES * CYCLE_DAYS - 1), F.call_function(
+            "date_format", F.date_add(first, other), date["form"])).otherwise(value)
+
+    readings = [F.when(F.try_to_date(value, form).isNotNull(), F.struct(
+        F.datediff(F.try_to_date(value, form), first).alias("day"), F.lit(form).alias("form"))) for form in DATE_FORMS]
+    return F.coalesce(_with(F.coalesce(*readings), exchanged), value)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -160,6 +191,7 @@ def pseudonym(value: Column, key: str) -> Column:
                                                      F.substr(value, F.length(name) + 1)))
             .when(fits("address"), _address(value, f"{key}|address"))
             .when(fits("phone"), _phone(value, f"{key}|phone"))
+            .when(fits("abroad"), _phone_abroad(value, f"{key}|abroad"))
             .when(fits("date"), _date(value, f"{key}|date"))
             .when(fits("security"), permuted_text(value, _mask(value), f"{key}|security"))
             .otherwise(_card(value, f"{key}|card")))
