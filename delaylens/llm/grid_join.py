@@ -118,11 +118,13 @@ def _block_pairs(blocks: DataFrame, epsilon: float) -> DataFrame:
 def _groups(good: DataFrame, width: int, threshold: float) -> DataFrame:
     """(label, vector, n_links, component) of the distinct rows of ``good``, whose vectors have ``width`` components."""
     distinct = stored(good.groupBy("label", "vector")
-                      .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies")), "vectors")
+                      .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+                      # different vectors may share an id, so each gets a number of its own
+                      .withColumn("rep", F.monotonically_increasing_id()), "vectors")
     epsilon = float(np.sqrt(2 - 2 * threshold))
     axes = _principal(distinct.select("vector"), distinct.count(), width)
     axes = np.pad(axes, ((0, 0), (0, BOX_AXES - axes.shape[1])))
-    blocks = stored(_blocks(distinct, axes, epsilon), "vector-blocks")
+    blocks = stored(_blocks(distinct.drop("first"), axes, epsilon), "vector-blocks")
     most = blocks.agg(F.max("made")).first()[0] or 0
     blocks = blocks.withColumn("place", F.col("task") * (most + 1) + F.col("made"))
 
@@ -149,11 +151,14 @@ def _groups(good: DataFrame, width: int, threshold: float) -> DataFrame:
              for s in "ab"}
     found = stored(_block_pairs(blocks, epsilon).join(sides["a"], ["label", "a"]).join(sides["b"], ["label", "b"])
                    .drop("label").mapInPandas(compare, "id long, other long, links long"), "vector-links")
-    joined = connected_components(distinct.select(F.col("rep").alias("node")),
-                                  found.select(F.col("id").alias("src"), F.col("other").alias("dst")))
+    joined = stored(
+        connected_components(distinct.select(F.col("rep").alias("node")),
+                             found.select(F.col("id").alias("src"), F.col("other").alias("dst")))
+        .select(F.col("node").alias("rep"), F.col("component").alias("group")).join(distinct, "rep"), "grouped-vectors")
+    smallest = joined.groupBy("group").agg(F.min("first").alias("component"))
     return stored(
-        distinct.join(found.groupBy(F.col("id").alias("rep")).agg(F.sum("links").alias("links")), "rep", "left")
-        .join(joined.withColumnRenamed("node", "rep"), "rep")
+        joined.join(found.groupBy(F.col("id").alias("rep")).agg(F.sum("links").alias("links")), "rep", "left")
+        .join(smallest, "group")
         .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 "component"), "vector-groups")
 
@@ -168,8 +173,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, id_col:
     label, or a vector that is null, zero or holds a null or non-finite
     component, is linked with nothing.
     Vectors are compared with those of their own length, one length after another.
-    Repeated rows count as copies of one another.  Ids must be whole
-    numbers, and a row without one gets the result of its copies; other columns are not read, and an empty table gives no rows.
+    Repeated rows count as copies of one another, and different vectors with
+    the same id each get their own result.  Ids must be whole numbers, and a
+    row without one gets the result of its copies; other columns are not
+    read, and an empty table gives no rows.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
                           F.when(usable(vector_col), F.col(vector_col).cast("array<double>")).alias("vector"))

@@ -166,6 +166,13 @@ def test_a_longer_vector_leaves_the_others_their_results(spark):
     assert {(r.query_id, r.vec_id) for r in found} == {(0, 1), (1, 0), (2, 3), (3, 2)}
 
 
+def test_different_vectors_with_one_id_get_their_own_results(spark):
+    rows = [(7, [1.0, 0.0], 1), (7, [0.0, 1.0], 1), (7, [-1.0, 0.0], 1), (3, [1.0, 0.01], 1), (9, [0.01, 1.0], 1)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got.collect()) == [
+        (3, 1, 3), (7, 0, 7), (7, 1, 3), (7, 1, 7), (9, 1, 7)]
+
+
 def test_url_rules_match_brute_force(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.net", "/en/a", "block"),
              ("a.example.net", "/", "allow")]
@@ -201,6 +208,25 @@ def test_phone_numbers_with_any_area_code_get_pseudonyms(spark):
     assert re.match(r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}$", got[3])
 
 
+def test_phone_numbers_abroad_are_linked_with_and_without_country_code(spark):
+    rows = ["+49 30 12345678", "+493012345678", "+49 (0)30 12345678", "+33 1 23 45 67 89", "01 23 45 67 89", "+34 912 345 678"]
+    got = [r.text for r in pseudonymised(spark.createDataFrame([(t,) for t in rows], "text string"), "key").collect()]
+    assert all(a != b and re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in zip(got, rows))
+    digits = [re.sub(r"\D", "", t) for t in got]
+    assert digits[0] == digits[1] == digits[2].replace("490", "49", 1) and digits[3][3:] == digits[4][2:]
+
+
+def test_different_dates_keep_different_pseudonyms(spark):
+    """All days of 40 years, in every form."""
+    days = spark.sql("select explode(sequence(date'1960-01-01', date'1999-12-31')) as day")
+    forms = ["dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy", "yyyy-MM-dd"]
+    texts = days.select(F.explode(F.array(*[F.date_format("day", f) for f in forms])).alias("text")).distinct()
+    got = pseudonymised(texts.select("text", F.col("text").alias("own")), "key").collect()
+    assert len({r.text for r in got}) == len(got) and sum(r.text == r.own for r in got) < 10
+    other = {r.own: r.text for r in got}
+    assert other["27.05.1973"].split(".") == other["27/05/1973"].split("/") == other["1973-05-27"].split("-")[::-1]
+
+
 def test_an_address_of_single_digits_gets_its_pseudonym_in_every_text(spark):
     df = spark.createDataFrame([("The resolver 8.8.8.8 is down",), ("8.8.8.8 since 10 days",)], "text string")
     alone, beside = (re.search(r"[\d.]{7,}", r.text)[0] for r in pseudonymised(df, "key").collect())
