@@ -1,14 +1,16 @@
 """Sampling rates that bring a corpus to target weights per domain.
 
 Documents belong to domains softly: a classifier trained on a labelled table
-gives each document a probability for every domain.  A document's rate is
-how often it should appear.  The rates are the least-squares fit of expected
-tokens per domain to the targets, found by projected gradient steps from one
-appearance each: every step moves rates along the gradient and lifts those
-that fall below the lower bound.  The gradient is scaled by the tokens that
-domains share in rates above the bound, as only those can still fall.  A step
-needs only sums per domain, so it is one aggregation over a narrow table, and
-a document's rate follows from its probabilities and the steps so far.
+gives each document a probability for every domain, in hundredths.  A
+document's rate is how often it should appear.  The rates are the
+least-squares fit of expected tokens per domain to the targets, found by
+projected gradient steps from one appearance each: a step moves all rates
+along the gradient and lifts those that fall below the lower bound.  Each
+step takes the gradient where it ends, not where it starts, so it may be of
+any length without overshooting; steps get longer until the fit stops
+improving.  Finding a step needs only sums per domain over a table that
+counts documents with equal probabilities together, and a document's rate
+follows from its probabilities and the few steps.
 
 Everything is built from DataFrame and SQL functions and Spark's models.
 """
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from delaylens.operators.storing import stored
 
 #: Labelled documents that the classifier is fitted on at most, about.
-TRAINING_ROWS, FEATURES, STEPS = 10_000, 4_096, 60
+TRAINING_ROWS, FEATURES = 10_000, 4_096
 
 
 def _words(text: str) -> Column:
@@ -57,7 +59,16 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     model = LogisticRegression(labelCol="domain", maxIter=12, regParam=0.01, family="multinomial").fit(examples)
     absent = len(domains) - model.numClasses  # the last domains, if they have no examples
     belongs = F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), absent))
-    return model.transform(hashing.transform(words)).select(id_col, "tokens", belongs.alias("belongs"))
+    scored = model.transform(hashing.transform(words)).select(id_col, "tokens", belongs.alias("belongs"))
+    return scored.withColumn("belongs", _in_hundredths(F.col("belongs")))
+
+
+def _in_hundredths(belongs: Column) -> Column:
+    """Rounded probabilities, the likeliest one taking what is left to 1."""
+    likeliest = F.array_position(belongs, F.array_max(belongs)) - 1
+    rounded = F.transform(belongs, lambda p, i: F.when(i == likeliest, 0).otherwise(F.round(p * 100).cast("int")))
+    rest = 100 - F.aggregate(rounded, F.lit(0), lambda a, b: a + b)
+    return F.transform(rounded, lambda p, i: F.when(i == likeliest, rest).otherwise(p) / 100)
 
 
 def _rate(steps: list[list[float]], domains: int, least: float) -> Column:
@@ -77,16 +88,18 @@ def mixing_rates(posteriors: DataFrame, targets: dict[str, float], least: float
     ``least`` 0 the corpus keeps its expected size; with ``least`` 1 no
     document is thinned out, and the corpus grows until every domain reaches
     its weight.  Where the targets cannot be met, the closest fit remains.
-    ``posteriors`` is read once per step and should be a stored table.
+    The fit ends when it comes closer by less than ``tolerance``, a share of
+    the corpus.
     """
     weights = np.array(list(targets.values()), float) / sum(targets.values())
     n = len(weights)
     part = [F.get("belongs", F.lit(i)) for i in range(n)]
+    alike = stored(posteriors.groupBy("belongs").agg(F.sum("tokens").alias("tokens")), "equal-posteriors")
 
     def sums(steps: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens per domain after ``steps``, and those that each pair of domains shares in movable rates."""
         # a generated column, so that each rate is computed once and not in every sum
-        rated = posteriors.select("tokens", "belongs", F.explode(F.array(_rate(steps, n, least))).alias("rate"))
+        rated = alike.select("tokens", "belongs", F.explode(F.array(_rate(steps, n, least))).alias("rate"))
         movable = F.when((F.col("rate") > least) | F.lit(not steps), F.col("tokens"))
         found = rated.agg(*[F.sum(F.col("tokens") * p * F.col("rate")) for p in part],
                           *[F.sum(movable * p * other) for p in part for other in part]).first()
@@ -96,14 +109,23 @@ def mixing_rates(posteriors: DataFrame, targets: dict[str, float], least: float
     reached, shared = sums([])
     totals = reached / max(1.0, least)
     size = totals.sum() if least < 1 else (totals / weights).max() * least
-    steps, every, error = [], shared, np.abs(reached - weights * size).max()
-    while size and len(steps) < STEPS and error > tolerance * size:
-        steps.append([float(x) for x in np.linalg.pinv(shared, rcond=1e-9) @ (reached - weights * size)])
-        before = error
-        reached, shared = sums(steps)
-        error = np.abs(reached - weights * size).max()
-        if error >= before:
-            shared = every  # shorter steps, which cannot overshoot
+    steps, length, closer = [], 1e3, True
+    while size and closer and np.linalg.norm(reached / size - weights) > tolerance:
+        before = np.linalg.norm(reached / size - weights)
+        # the slope sought is the length times the error that it leads to; Newton's method finds it
+        slope = np.zeros(n)
+        gap, share = slope / length - (reached / size - weights), 1.0
+        while np.abs(gap).max() > tolerance / 10 and share > 1e-4:
+            tried = slope - share * np.linalg.solve(np.eye(n) / length + shared / size, gap)
+            tokens, movable = sums([*steps, tried.tolist()])
+            off = tried / length - (tokens / size - weights)
+            if off @ off < gap @ gap:
+                slope, gap, reached, shared, share = tried, off, tokens, movable, 1.0
+            else:
+                share /= 2
+        steps.append(slope.tolist())
+        closer = before - np.linalg.norm(reached / size - weights) > tolerance
+        length *= 10
     return posteriors.withColumn("rate", _rate(steps, n, least))
 
 

@@ -28,8 +28,8 @@ from delaylens.llm.url_rules import judge_urls
 
 #: Set ``spark.delaylens.pseudonymKey`` to a secret of your own; this one only keeps runs repeatable.
 DEFAULT_KEY = "not-a-secret"
-#: Languages and the share of tokens that each should have.
-LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.16, "es": 0.14}
+#: The share of tokens that documents of good and of poor quality should have.
+QUALITY_WEIGHTS = {"good": 0.9, "poor": 0.1}
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
              ("org", "/fr/", "allow")]
 TOXIC_FROM = 0.7
@@ -48,10 +48,10 @@ def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get("spark.delaylens.pseudonymKey", DEFAULT_KEY)
 
 
-def language_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of good quality with their language, to learn domains from."""
-    good = labels.where("quality = 1").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+def quality_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts whose quality was judged, to learn both domains from."""
+    judged = labels.select("doc_id", F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor").alias("domain"))
+    return docs.select("doc_id", "text").join(judged, "doc_id").select("text", "domain")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -69,10 +69,10 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(table(spark, folder, "embeddings"))
 
 
-def language_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each document should appear for languages to reach their target weights."""
+def quality_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document should appear for good and poor texts to reach their target weights."""
     docs = table(spark, folder, "documents")
-    return mix_documents(docs, language_examples(docs, table(spark, folder, "labels")), LANGUAGE_WEIGHTS)
+    return mix_documents(docs, quality_examples(docs, table(spark, folder, "labels")), QUALITY_WEIGHTS)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from delaylens.llm import repeats
 from delaylens.llm.grid_join import near_duplicate_vectors
 from delaylens.llm.minhash import dart_signatures, near_duplicate_documents
-from delaylens.llm.mixing import mix_documents
+from delaylens.llm.mixing import mix_documents, mixing_rates
 from delaylens.llm.neighbours import nearest_neighbours
 from delaylens.llm.packing import pack_documents, packing_plan
 from delaylens.llm.pseudonyms import pseudonymised
@@ -245,6 +245,23 @@ def test_mixing_reaches_its_targets(spark):
         assert min(r.rate for r in got) >= least
 
 
+def test_unreachable_targets_get_the_closest_fit(spark):
+    # no document belongs to the second domain by more than 0.3, or to the third by more than 0.4
+    belongs = [[0.6, 0.3, 0.1], [0.5, 0.1, 0.4], [1.0, 0.0, 0.0]]
+    tokens, targets = np.array([500, 300, 200]), {"a": 0.2, "b": 0.5, "c": 0.3}
+    table = spark.createDataFrame([(i, int(t), b) for i, (t, b) in enumerate(zip(tokens, belongs))],
+                                  "doc_id long, tokens long, belongs array<double>")
+    shares = np.array(belongs) * tokens[:, None] / tokens.sum()
+    for least in (0.0, 1.0):
+        size = 1.0 if least < 1 else (shares.sum(axis=0) / list(targets.values())).max()
+        # plain steps, many more than needed
+        best = np.ones(3)
+        for _ in range(200_000):
+            best = np.maximum(least, best - shares @ (best @ shares - size * np.array(list(targets.values()))))
+        rates = np.array([r.rate for r in mixing_rates(table, targets, least).orderBy("doc_id").collect()])
+        assert rates.min() >= least and np.abs(rates @ shares - best @ shares).max() < 1e-3 * size
+
+
 def test_toxicity_ignores_swapped_identity_terms(spark):
     rng = random.Random(9)
     rows = [(i, words(rng, 12) + (" awful women" if i % 3 == 0 else " men") , None) for i in range(600)]
