@@ -29,7 +29,7 @@ from delaylens.llm.url_rules import judge_urls
 #: Set ``spark.delaylens.pseudonymKey`` to a secret of your own; this one only keeps runs repeatable.
 DEFAULT_KEY = "not-a-secret"
 #: The share of tokens that documents of good and of poor quality should have.
-QUALITY_WEIGHTS = {"good": 0.9, "poor": 0.1}
+QUALITY_WEIGHTS = {"good": 0.85, "poor": 0.15}
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
              ("org", "/fr/", "allow")]
 TOXIC_FROM = 0.7
