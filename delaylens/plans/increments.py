@@ -17,8 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylens.plans import tables
-from delaylens.plans.refresh import ALL_TABLE, BUS_TABLE, PUBLISHED, ROAD_TABLE, STREETCAR_TABLE, SUBWAY_TABLE
+from delaylens.plans.refresh import PUBLISHED, published_rows
 from delaylens.sources.warehouse import Warehouse
 
 #: (load, source_file, sizes, ended): a row per workbook when a load starts, and one with ``ended`` when it is over.
@@ -66,10 +65,7 @@ def _append_load(load: str, before: Mapping[str, int], raws: Mapping[str, DataFr
                  warehouse: Warehouse) -> None:
     own = warehouse.read(WORKBOOK_LOG).where((F.col("load") == load) & ~F.col("ended"))
     new = {s: raw.join(*_named(own), "left_semi") for s, raw in raws.items()}
-    bus, streetcar = tables.bus_delays(new["bus"]), tables.streetcar_delays(new["streetcar"])
-    subway = tables.subway_delays(new["subway"], tables.delay_code_lookup(code_sheet))
-    rows = {BUS_TABLE: bus, SUBWAY_TABLE: subway, STREETCAR_TABLE: streetcar,
-            ROAD_TABLE: tables.road_delays(bus, streetcar), ALL_TABLE: tables.all_delays(bus, streetcar, subway)}
+    rows = published_rows(new, code_sheet)
     now = _sizes(warehouse)
     for name, added in rows.items():
         if now[name] == before[name]:

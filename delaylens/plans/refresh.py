@@ -12,7 +12,7 @@ the downloaded workbook files first.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,16 @@ def refresh_tables(bus_raw: DataFrame, streetcar_raw: DataFrame, subway_raw: Dat
     return warehouse.row_counts(PUBLISHED)
 
 
+def published_rows(raws: Mapping[str, DataFrame], code_sheet: DataFrame) -> dict[str, DataFrame]:
+    """What sheet rows per service add to each published table; a service may be missing."""
+    spark = code_sheet.sparkSession
+    raw = {s: raws[s] if s in raws else spark.createDataFrame([], spec.schema) for s, spec in FEEDS.items()}
+    bus, streetcar = tables.bus_delays(raw["bus"]), tables.streetcar_delays(raw["streetcar"])
+    subway = tables.subway_delays(raw["subway"], tables.delay_code_lookup(code_sheet))
+    return {BUS_TABLE: bus, SUBWAY_TABLE: subway, STREETCAR_TABLE: streetcar,
+            ROAD_TABLE: tables.road_delays(bus, streetcar), ALL_TABLE: tables.all_delays(bus, streetcar, subway)}
+
+
 def refresh_tables_append(bus_raw: DataFrame, streetcar_raw: DataFrame, subway_raw: DataFrame,
                           warehouse: Warehouse) -> DataFrame:
     """Append this run's rows (subway undecoded) to the five tables; returns their sizes.
