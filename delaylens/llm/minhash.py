@@ -1,6 +1,8 @@
 """Near-duplicate documents by DartMinHash signatures.
 
-A document is a weighted set of word shingles.  Each shingle owns a region
+A document is a weighted set of word shingles.  A shingle weighs as much as
+the share of its words that differ from each other, so that runs of repeated
+words, as in junk and tables, hardly make documents candidates.  Each shingle owns a region
 as wide as its weight, into which a hash throws darts at the same places in
 every document.  A dart also names a coordinate of the signature, and the
 earliest dart of each coordinate is kept.  Two documents agree on a
@@ -32,6 +34,7 @@ from delaylens.operators.storing import stored
 BANDS, BAND_ROWS = 30, 6
 #: Documents signed at a time, and documents of a group that are compared at a time.
 SLICE_ROWS, BLOCK_ROWS = 1_000, 512
+_LOW = np.uint64(0xFF)
 _WORD = re.compile(r"\w+")
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], np.uint64)
@@ -57,13 +60,23 @@ class WordHashes(dict):
         return found
 
 
+def _marked(hashes: np.ndarray, different: np.ndarray) -> np.ndarray:
+    return hashes & ~_LOW | different
+
+
+def shingle_weights(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The share of different words in each shingle of ``size`` words, at most 255."""
+    return (hashes & _LOW).astype(float) / size
+
+
 def shingle_sets(texts: pd.Series, known: WordHashes, size: int = 5,
                  counted: bool = False) -> list[np.ndarray]:
     """Sorted hashes of each text's distinct shingles of ``size`` words.
 
     Words are runs of letters, digits and underscores in lower case.  A
     shorter text is one shingle, and one without words, but not blank,
-    counts as a single word.  With ``counted``, the n-th occurrence of a
+    counts as a single word.  The lowest byte of a hash is the number of
+    different words in the shingle (see ``shingle_weights``).  With ``counted``, the n-th occurrence of a
     shingle is an element of its own, so that set sizes are weights.
     """
     words = []
@@ -75,13 +88,17 @@ def shingle_sets(texts: pd.Series, known: WordHashes, size: int = 5,
     rolled = np.zeros(max(len(flat) - size + 1, 0), np.uint64)
     for i in range(size):
         rolled += mixed(flat[i:len(flat) - size + 1 + i], i + 1) * _ODD[i % len(_ODD)]
-    rolled = mixed(rolled)
+    different = np.ones(len(rolled), np.uint64)
+    for i in range(1, size):
+        word = flat[i:len(rolled) + i]
+        different += ~np.any([word == flat[j:len(rolled) + j] for j in range(i)], axis=0)
+    rolled = _marked(mixed(rolled), different)
     sets = []
     for a, b in zip(ends[:-1], ends[1:]):
         own = np.sort(rolled[a:max(b - size + 1, a)])
         if counted and len(own):
-            own = np.sort(mixed(own + (np.arange(len(own)) - np.searchsorted(own, own)).astype(np.uint64)
-                                * _ODD[2]))
+            nth = (np.arange(len(own)) - np.searchsorted(own, own)).astype(np.uint64)
+            own = np.sort(_marked(mixed(own + nth * _ODD[2]), own & _LOW))
         sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own)
     return sets
 
@@ -166,8 +183,8 @@ def near_duplicate_documents(docs: DataFrame, threshold: float = 0.8, shingle_wo
     """(id, component_id, kept) for every row of ``docs`` with an id.
 
     Documents are linked when the Jaccard similarity of their word shingles
-    is at least ``threshold``; with ``counted``, shingles weigh as often as
-    they occur.  ``component_id`` is the smallest id reachable by links, and
+    is at least ``threshold``; with ``counted``, shingles count as often as
+    they occur.  Weights only serve to find the candidates.  ``component_id`` is the smallest id reachable by links, and
     ``kept`` marks the document that bears it.  Null, empty and blank texts
     are linked with nothing.  Rows with the same id are one document, and
     rows without an id are left out.  Ids must be whole numbers; other columns
@@ -184,7 +201,7 @@ def near_duplicate_documents(docs: DataFrame, threshold: float = 0.8, shingle_wo
                 sets = shingle_sets(rows.text, known, shingle_words, counted)
                 owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
                 flat = np.concatenate(sets)
-                signs = dart_signatures(flat, np.ones(len(flat)), owner, len(sets), BANDS * BAND_ROWS)
+                signs = dart_signatures(flat, shingle_weights(flat, shingle_words), owner, len(sets), BANDS * BAND_ROWS)
                 yield pd.DataFrame({"id": rows.id, "bands": list(band_keys(signs, BANDS, BAND_ROWS)),
                                     "content": [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]})
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from delaylens.llm import repeats
 from delaylens.llm.grid_join import near_duplicate_vectors
-from delaylens.llm.minhash import dart_signatures, near_duplicate_documents
+from delaylens.llm.minhash import (WordHashes, dart_signatures, near_duplicate_documents, shingle_sets,
+                                   shingle_weights)
 from delaylens.llm.mixing import mix_documents, mixing_rates
 from delaylens.llm.neighbours import nearest_neighbours
 from delaylens.llm.packing import pack_documents, packing_plan
@@ -72,6 +73,33 @@ def test_repeats_match_brute_force_over_several_batches(spark, texts, monkeypatc
         assert {r[0]: tuple(r[1:]) for r in got} == expected
 
 
+def test_near_duplicates_match_brute_force(spark):
+    """Every pair of similar texts shares a group, and every group hangs together by similar pairs."""
+    rng = random.Random(12)
+    rows = []
+    for _ in range(40):
+        base = (words(rng, 100) + " the the the the the the the").split() + rng.choices(["a", "b"], k=30)
+        for edits in (0, 1, 2, 3, 5, 9):
+            own = list(base)
+            for _ in range(edits):
+                own[rng.randrange(len(own))] = "edited" + str(rng.random())[2:]
+            rows.append((len(rows), " ".join(own), None))
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in (r[1].split() for r in rows)]
+    root = list(range(len(rows)))
+    for b in range(len(rows)):
+        for a in range(b):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    got = {r.doc_id: r.component_id for r in near_duplicate_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert len(set(root)) < 200 and got == dict(enumerate(root))
+
+
+def test_repeated_words_weigh_less_in_signatures():
+    junk, prose = shingle_sets(["the the the the the", "one two three four five"], WordHashes())
+    assert shingle_weights(junk, 5).tolist() == [0.2] and shingle_weights(prose, 5).tolist() == [1.0]
+
+
 def test_near_duplicates_keep_one_of_each_group(spark, texts):
     got = {r.doc_id: r.component_id for r in near_duplicate_documents(spark.createDataFrame(texts, DOCS)).collect()}
     assert got[0] == got[1] == got[2] == 0 and got[10] == 9
