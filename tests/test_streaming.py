@@ -139,3 +139,17 @@ def test_nothing_joint(spark, scratch):
         spark.createDataFrame([], FEEDS[service].schema).coalesce(1).write.parquet(f"{scratch}/{service}")
         streams[service] = stream_feed(spark, f"{scratch}/{service}", service, "*.parquet")
     assert joint_disruptions.run_joint_disruptions(spark, streams, f"{scratch}/out", f"{scratch}/ckpt").count() == 0
+
+
+def test_joint_disruptions_keep_only_what_may_still_match(spark, scratch):
+    """Made-up incidents, all in one batch: those of the last day remain for the next one, whatever the batch held."""
+    streams, days = {}, [dt.datetime(2022, 1, 1) + dt.timedelta(days=n) for n in range(20)]
+    for service, column in (("bus", "route"), ("streetcar", "line")):
+        names = [f.name for f in FEEDS[service].schema.fields]
+        rows = [tuple({"date": d, column: "1", "time": "9:05:00 AM", "location": "King"}.get(n) for n in names) for d in days]
+        spark.createDataFrame(rows, FEEDS[service].schema).coalesce(1).write.parquet(f"{scratch}/{service}")
+        streams[service] = stream_feed(spark, f"{scratch}/{service}", service, "*.parquet")
+    got = joint_disruptions.run_joint_disruptions(spark, streams, f"{scratch}/out", f"{scratch}/ckpt")
+    assert got.count() == len(days)
+    kept = spark.read.parquet(f"{scratch}/out/kept/batch-0")
+    assert {r.at.day for r in kept.collect()} == {19, 20} and kept.count() == 4
