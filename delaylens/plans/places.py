@@ -91,6 +91,10 @@ def hotspot_areas(layer: DataFrame, metres: float = 200.0) -> DataFrame:
                  F.sum("total_delay").alias("total_delay")))
 
 
+#: Pairs of a location and a place that a task compares, at most.
+TASK_PAIRS = 500_000
+
+
 def _grams(text: Column) -> Column:
     """The distinct runs of three characters in a text."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))"), F.lit(1)))
@@ -120,13 +124,15 @@ def unplaced_location_candidates(incidents: DataFrame, points: DataFrame, least:
     weighed = runs.join(weights, "gram").groupBy("place_id").agg(
         F.sort_array(F.collect_list(F.struct("weight", "gram")), asc=False).alias("runs"), F.sum("weight").alias("all"))
     weighed = stored(weighed.where(F.col("all") > 0), "weighed-places")
+    # small tables make many pairs, so tasks are planned by the number of pairs, not by bytes
+    tasks = unplaced.count() * total // TASK_PAIRS + 1
     # rarest first; the most common runs, which weigh half of what is needed at most, are left for the exact check
     onward = Window.partitionBy("place_id").orderBy("at").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     enough = (least - 1e-6) * F.col("all")
-    telling = (weighed.select("place_id", "all", F.posexplode("runs").alias("at", "run"))
+    telling = (weighed.repartition(tasks, "place_id").select("place_id", "all", F.posexplode("runs").alias("at", "run"))
                .withColumn("onward", F.sum("run.weight").over(onward)).where(F.col("onward") >= enough / 2)
                .select("place_id", "all", "run.gram", "run.weight"))
-    pairs = (unplaced.select("location", F.explode("has").alias("gram")).join(telling, "gram")
+    pairs = (unplaced.repartition(tasks, "location").select("location", F.explode("has").alias("gram")).join(telling, "gram")
              .groupBy("location", "place_id", "all").agg(F.sum("weight").alias("shared"))
              .where(F.col("shared") >= enough / 2).select("location", "place_id"))
 

@@ -95,3 +95,13 @@ def test_candidates_equal_all_pairs(spark, sf001):
                     found.append((-similarity, entries[f].place_id, entries[f].place))
             expected |= {(place, rank, i, p, -s, seen[place]) for rank, (s, i, p) in enumerate(sorted(found)[:3], 1)}
         assert {tuple(r) for r in places.unplaced_location_candidates(incidents, listed).collect()} == expected and expected
+
+
+def test_many_pairs_of_few_places_are_dealt_out(spark, monkeypatch):
+    """Made-up locations, all of them like all places, so that small tables make many pairs."""
+    points = spark.createDataFrame([(n, f"KINGSTON ROAD {n:03}", 43.0, -79.0) for n in range(40)],
+                                   "place_id bigint, place string, latitude double, longitude double")
+    incidents = spark.createDataFrame([(f"kingston road {n:03} x",) for n in range(40)], "location string")
+    whole = sorted(places.unplaced_location_candidates(incidents, points).collect())
+    monkeypatch.setattr(places, "TASK_PAIRS", 200)
+    assert sorted(places.unplaced_location_candidates(incidents, points).collect()) == whole != []
