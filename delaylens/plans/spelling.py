@@ -30,6 +30,8 @@ from delaylens.operators.components import connected_components
 from delaylens.session import shared_dir
 
 MIN_LENGTH = 8
+#: Forms per task while they are varied: each gives a row per character.
+TASK_FORMS = 5_000
 
 
 def _deletions(forms: DataFrame) -> DataFrame:
@@ -43,12 +45,14 @@ def _deletions(forms: DataFrame) -> DataFrame:
 def spelling_links(forms: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """(src, dst) pairs of normal forms one edit apart."""
     long = forms.where(F.char_length("nf") >= min_length)
-    dels = _deletions(long)
-    star_centre = dels.groupBy("pos", "variant").agg(F.min("nf").alias("centre"))
-    substitutions = (dels.join(star_centre, ["pos", "variant"])
+    tasks = forms.count() // TASK_FORMS + 1
+    dels = _deletions(long.repartition(tasks, "nf"))
+    alike = dels.repartition(tasks, "pos", "variant")
+    star_centre = alike.groupBy("pos", "variant").agg(F.min("nf").alias("centre"))
+    substitutions = (alike.join(star_centre, ["pos", "variant"])
                      .select(F.col("nf").alias("src"), F.col("centre").alias("dst")))
     shorter = long.select(F.col("nf").alias("variant"))
-    indels = (dels.where(F.char_length("nf") > min_length).join(shorter, "variant")
+    indels = (dels.where(F.char_length("nf") > min_length).repartition(tasks, "variant").join(shorter, "variant")
               .select(F.col("nf").alias("src"), F.col("variant").alias("dst")))
     return substitutions.unionByName(indels)
 

@@ -77,3 +77,11 @@ def test_components_of_a_long_chain_and_isolated_nodes(spark):
     assert all(comps[i] == 0 for i in range(151))
     assert all(comps[i] == 151 for i in range(151, n))
     assert all(comps[i] == i for i in range(n, n + 5))
+
+
+def test_forms_are_varied_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "TASK_FORMS", 10)
+    forms = spark.createDataFrame([(f"KING STREET {n:03}",) for n in range(200)], "nf string").coalesce(1)
+    links = spelling.spelling_links(forms)
+    assert links.rdd.getNumPartitions() >= 20
+    assert links.where("src != dst").count() > 0
