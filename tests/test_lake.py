@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from delaylens.operators.storing import folders_written_at_once
 from delaylens.plans.jobs import DelayTables
 from delaylens.plans.quality import FeedSchemaError
 from delaylens.sources import lake
@@ -154,3 +155,14 @@ def test_a_corrected_year_leaves_nothing_of_the_old_one(spark, odd, scratch):
     assert held() == (0, bus.where(year).count())
     lake.ingest_feed(spark, bus.where("false"), BUS, scratch, years=[2022])
     assert held() == (0, 0)
+
+
+def test_years_are_written_without_sorting_all_rows(spark, scratch):
+    """Each task keeps a file per year open, and the session's own setting is as before."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with folders_written_at_once(spark):
+        assert int(spark.conf.get(name)) > 1
+        spark.range(100).selectExpr("id", "id % 3 as year").write.partitionBy("year").parquet(f"{scratch}/rows")
+    assert spark.conf.get(name) == before
+    assert spark.read.parquet(f"{scratch}/rows").count() == 100
