@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.functions import narrow_to_int
-from delaylens.operators.storing import stored
+from delaylens.operators.storing import folders_written_at_once, stored
 
 CELL = "cell"
 
@@ -48,7 +48,9 @@ def write_clustered(rows: DataFrame, path: str, day: str, route: str, files: int
         F.col("_days").eqNullSafe(F.col("of")) & F.col("in_route").eqNullSafe(F.col("of_route")))
     cells = stored(cells.select("in_day", "in_route", (F.col("_days") * (files // slices) + F.col("_routes")).alias(CELL)), "layout-cells")
     placed = keyed.join(cells, F.col("_day").eqNullSafe(F.col("in_day")) & F.col("_route").eqNullSafe(F.col("in_route")))
-    placed.select(*rows.columns, CELL).repartition(files, CELL).write.partitionBy(CELL).parquet(path)
+    # a task per cell; hashed, several cells would meet in one task
+    with folders_written_at_once(rows.sparkSession):
+        placed.select(*rows.columns, CELL).repartitionById(files, CELL).write.partitionBy(CELL).parquet(path)
 
 
 def file_ranges(rows: DataFrame, day: str, route: str) -> DataFrame:
