@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from delaylens.operators.storing import stored
 
-#: Links that one task solves together, on average.
+#: Links that one task solves alone, at most.
 BLOCK_LINKS = 1_000_000
 
 
 def _solved(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """The visits of a block's nodes: those from outside (``visits``) and those along links within the block."""
+    """The visits of all nodes: those that begin there (``visits``) and those along links."""
     place = pd.Series(np.arange(len(nodes)), index=nodes["node"])
     src, dst = place[links["src"]].to_numpy(), place[links["dst"]].to_numpy()
     passed, outside = links["passed"].to_numpy(), nodes["visits"].to_numpy()
@@ -36,32 +36,36 @@ def walk_shares(nodes: DataFrame, links: DataFrame, follow: float = 0.85, tolera
 
     Going on anywhere adds the same to every node, so the shares are
     proportional to the solution of ``visits = 1 + visits passed along links``.
-    It is found block by block: each task solves the links within its nodes,
-    and the visits that blocks pass to each other are joined in between, until
-    nothing moves.
+    One task solves up to ``block_links`` links alone.  With more, all visits
+    are passed on by joins until nothing moves.  After each such round they are
+    scaled so that as many begin as end, which their total would otherwise
+    approach slowly.
     """
-    blocks = links.count() // block_links + 1
-
-    def block(node: str):
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    nodes = stored(nodes.select("node").distinct().withColumn("block", block("node")), "walk-nodes")
+    links = stored(links, "weighted-links")
     out = links.groupBy("src").agg(F.sum("weight").alias("out"))
+    ends = F.when(F.col("out").isNull(), 1.0).otherwise(1 - follow)
+    nodes = stored(nodes.select("node").distinct().join(out.withColumnRenamed("src", "node"), "node", "left")
+                   .select("node", F.lit(1.0).alias("visits"), ends.alias("ends"), F.lit(0).alias("all")), "walk-nodes")
+    few = links.count() <= block_links
     links = stored(links.join(out, "src").select(
-        "src", "dst", block("dst").alias("block"), (block("src") == block("dst")).alias("inside"),
-        (follow * F.col("weight") / F.col("out")).alias("passed")), "walk-links")
-    inside = links.where("inside").groupBy("block")
-    once = nodes.withColumn("visits", F.lit(1.0))
-    visits = once
+        "src", "dst", F.lit(0).alias("all"), (follow * F.col("weight") / F.col("out")).alias("passed")), "walk-links")
+    once = nodes.select("node", "visits")
+    if few:
+        visits = stored(nodes.groupBy("all").cogroup(links.groupBy("all")).applyInPandas(
+            _solved, once.schema), "walk-visits")
+        total = visits.agg(F.sum("visits")).first()[0]
+        return visits.select("node", (F.col("visits") / F.lit(total)).alias("share"))
+
+    begun, visits = nodes.count(), once
     while True:
-        passed = (links.where("not inside").join(visits.select(F.col("node").alias("src"), "visits"), "src")
-                  .select(F.col("dst").alias("node"), "block", (F.col("visits") * F.col("passed")).alias("visits")))
-        outside = once.unionByName(passed).groupBy("node", "block").agg(F.sum("visits").alias("visits"))
-        new = stored(outside.groupBy("block").cogroup(inside).applyInPandas(
-            _solved, nodes.select("node", F.lit(0.0).alias("visits")).schema), "walk-visits")
-        moved, total = (new.join(visits.select("node", F.col("visits").alias("before")), "node")
-                        .agg(F.sum(F.abs(F.col("visits") - F.col("before"))), F.sum("visits")).first())
-        visits = new
+        passed = (links.join(visits.select(F.col("node").alias("src"), "visits"), "src")
+                  .select(F.col("dst").alias("node"), (F.col("visits") * F.col("passed")).alias("visits")))
+        new = stored(once.unionByName(passed).groupBy("node").agg(F.sum("visits").alias("visits")), "walk-visits")
+        moved, total, ended = (new.join(visits.select("node", F.col("visits").alias("before")), "node")
+                               .join(nodes.select("node", "ends"), "node")
+                               .agg(F.sum(F.abs(F.col("visits") - F.col("before"))), F.sum("visits"),
+                                    F.sum(F.col("visits") * F.col("ends"))).first())
         # each round brings the visits closer by the factor `follow` at least, which bounds what is left
-        if not total or moved * follow / (1 - follow) <= tolerance * total / 2:
-            return visits.select("node", (F.col("visits") / F.lit(total)).alias("share"))
+        if moved * follow / (1 - follow) <= tolerance * total / 2:
+            return new.select("node", (F.col("visits") / F.lit(total)).alias("share"))
+        visits = new.withColumn("visits", F.col("visits") * F.lit(begun / ended))
