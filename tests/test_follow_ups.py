@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from delaylens.operators import walks
+from delaylens.operators.storing import stored
 from delaylens.operators.walks import walk_shares
 from delaylens.plans import follow_ups
 
@@ -95,3 +97,14 @@ def test_walks_solved_in_many_blocks(spark):
 
 def test_no_incidents(spark):
     assert follow_ups.delay_spread_rank(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_well_mixed_walk_needs_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(walks, "stored", lambda df, label: rounds.append(label) or stored(df, label))
+    nodes = [(n,) for n in range(20)]
+    links = [(a, b, 1 + a * b % 3) for a in range(20) for b in range(20) if a != b]
+    got = walk_shares(spark.createDataFrame(nodes, "node int"), spark.createDataFrame(links, "src int, dst int, weight int"),
+                      tolerance=1e-6, block_links=100)
+    assert abs(sum(r.share for r in got.collect()) - 1) < 1e-9
+    assert rounds.count("walk-visits") <= 15
