@@ -29,8 +29,9 @@ from pyspark.sql import types as T
 from delaylens.llm.numbering import numbered
 from delaylens.operators.storing import stored
 
-#: Documents tokenized at a time, words whose ids a worker remembers, and words encoded at a time.
-SLICE_ROWS, KNOWN_WORDS, ENCODED_WORDS = 2_500, 800_000, 10_000
+#: Bytes of text tokenized at a time, words whose ids a worker remembers, and words encoded at a time.
+#: Together they bound a worker's memory, however long or many the documents are.
+SLICE_BYTES, KNOWN_WORDS, ENCODED_WORDS = 1_000_000, 400_000, 1_000
 
 
 class _KnownWords:
@@ -91,6 +92,17 @@ def token_ids(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndar
     return ids, ends[at - at[0]]
 
 
+def text_slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows with at most ``SLICE_BYTES`` of text in column number ``text``, or one row."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(), dtype=np.int64)
+    row = 0
+    while row < batch.num_rows:
+        before = ends[row - 1] if row else 0
+        end = max(int(np.searchsorted(ends, before + SLICE_BYTES, "right")), row + 1)
+        yield batch.slice(row, end - row)
+        row = end
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, piece, start, length, ids_crc32): every document's ids in pieces of ``capacity``.
@@ -101,8 +113,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(row, SLICE_ROWS)
+            for part in text_slices(batch, 1):
                 ids, ends = token_ids(part.column(1), tokenizer_file)
                 out = []
                 for doc, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):

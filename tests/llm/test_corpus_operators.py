@@ -12,10 +12,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from delaylens.llm import repeats
+from delaylens.llm import packing, repeats
 from delaylens.llm.grid_join import near_duplicate_vectors
 from delaylens.llm.minhash import (WordHashes, dart_signatures, near_duplicate_documents, shingle_sets,
                                    shingle_weights)
@@ -114,6 +115,17 @@ def test_signatures_agree_as_often_as_weights_overlap():
     assert abs((signs[0] == signs[1]).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.03
 
 
+def test_texts_are_tokenized_in_slices_of_bounded_size():
+    texts = ["x" * 400_000] * 7 + [None, "", "short"] + ["y" * 3_000_000, "z"] + ["é" * 300_000] * 3
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    slices = list(packing.text_slices(batch, 1))
+    assert pa.Table.from_batches(slices).to_pylist() == batch.to_pylist()
+    for part in slices:
+        size = sum(len((text or "").encode()) for text in part.column("text").to_pylist())
+        assert part.num_rows == 1 or size <= packing.SLICE_BYTES
+    assert len(slices) == 8
+
+
 def test_packing_places_every_piece_once_without_gaps():
     rng = random.Random(1)
     for capacity in (10, 30, 64) * 10:
