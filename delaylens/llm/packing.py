@@ -15,6 +15,7 @@ themselves are numbered and placed by all tasks.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -33,6 +34,31 @@ from delaylens.operators.storing import stored
 #: Together they bound a worker's memory, however long or many the documents are.
 SLICE_BYTES, KNOWN_WORDS, ENCODED_WORDS = 1_000_000, 400_000, 1_000
 
+_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
+
+
+def part_openers(tokenizer) -> np.ndarray:
+    """For every byte, whether it is a mark that ``tokenizer`` never joins to a letter or digit before it."""
+    special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+
+    def apart(text: str) -> bool:
+        coded = tokenizer.encode(text, add_special_tokens=False)
+        return coded.char_to_word(0) != coded.char_to_word(1)
+
+    marks = [mark for mark in string.punctuation if mark not in special
+             and all(apart(before + mark + after) for before in "aZ0" for after in ("", "a", "Z", "0", mark))]
+    return np.isin(np.arange(256), list("".join(marks).encode()))
+
+
+def takes_letters(tokenizer) -> bool:
+    """Whether ``tokenizer`` only lower-cases a word of ASCII letters before its model gets it."""
+    letters, small = string.ascii_letters, string.ascii_letters.lower()
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return (tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(letters) == small
+            and tokenizer.pre_tokenizer is not None
+            and tokenizer.pre_tokenizer.pre_tokenize_str(small) == [(small, (0, len(small)))]
+            and not any(content.isalpha() for content in special))
+
 
 class _KnownWords:
     """The ids of words met before, kept in flat arrays by each worker from batch to batch."""
@@ -42,17 +68,27 @@ class _KnownWords:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.openers, self.takes_letters = part_openers(self.tokenizer), takes_letters(self.tokenizer)
         self._clear()
 
     def _clear(self) -> None:
         self.words, self.ids, self.ends = pa.array([], pa.large_string()), np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
+    def _encoded(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word.  The model alone gives those of plain words, several times faster."""
+        plain = [self.takes_letters and word.isascii() and word.isalpha() for word in words]
+        others = iter(self.tokenizer.encode_batch_fast([word for word, is_plain in zip(words, plain) if not is_plain],
+                                                       add_special_tokens=False))
+        model = self.tokenizer.model
+        return [[token.id for token in model.tokenize(word.lower())] if is_plain else next(others).ids
+                for word, is_plain in zip(words, plain)]
+
     def _learn(self, words: pa.Array) -> None:
         found = [self.ids]
         sizes = []
         for row in range(0, len(words), ENCODED_WORDS):
-            coded = self.tokenizer.encode_batch_fast(words.slice(row, ENCODED_WORDS).to_pylist(), add_special_tokens=False)
-            found.append(np.array([i for word in coded for i in word.ids], "<u4"))
+            coded = self._encoded(words.slice(row, ENCODED_WORDS).to_pylist())
+            found.append(np.array([i for word in coded for i in word], "<u4"))
             sizes += [len(word) for word in coded]
         self.words = pa.concat_arrays([self.words, words])
         self.ids = np.concatenate(found)
@@ -74,20 +110,40 @@ class _KnownWords:
 _known_words = lru_cache(maxsize=1)(_KnownWords)
 
 
+def word_parts(words: pa.LargeStringArray, openers: np.ndarray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """``words`` cut before each of ``openers`` that follows a letter or digit, and where each word's parts begin."""
+    _, offsets, data = words.buffers()
+    ends = np.frombuffer(offsets, np.int64, len(words) + 1, words.offset * 8)
+    text = np.frombuffer(data or b"", np.uint8, ends[-1])
+    cut = np.zeros(len(text) + 1, bool)
+    cut[1:-1] = _ALPHANUMERIC[text[:-1]] & openers[text[1:]]
+    cut[ends] = True
+    at = np.flatnonzero(cut)
+    return pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), data), np.searchsorted(at, ends)
+
+
+def _joined(ids: np.ndarray, first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``ids`` one after another, and where each begins (and the last ends)."""
+    ends = np.concatenate([[0], np.cumsum(length)])
+    return ids[np.repeat(first - ends[:-1], length) + np.arange(ends[-1])], ends
+
+
 def token_ids(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
     """All ids of ``texts`` in one array, and where each text's ids begin (and the last end).
 
     For tokenizers that drop white space and never join what it separates:
-    every distinct word is encoded once.
+    every distinct word is encoded once, without the punctuation behind it
+    if the tokenizer parts the two.
     """
     words = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
     coded = words.flatten().dictionary_encode()
     known = _known_words(tokenizer_file)
-    place = known.places(coded.dictionary)[coded.indices.to_numpy()]
-    first = known.ends[place]
-    length = known.ends[place + 1] - first
-    ends = np.concatenate([[0], np.cumsum(length)])
-    ids = known.ids[np.repeat(first - ends[:-1], length) + np.arange(ends[-1])]
+    parts, begin = word_parts(coded.dictionary, known.openers)
+    parts = parts.dictionary_encode()
+    place = known.places(parts.dictionary)[parts.indices.to_numpy()]
+    ids, ends = _joined(known.ids, known.ends[place], known.ends[place + 1] - known.ends[place])
+    word, begin = coded.indices.to_numpy(), ends[begin]
+    ids, ends = _joined(ids, begin[word], begin[word + 1] - begin[word])
     at = words.offsets.to_numpy()
     return ids, ends[at - at[0]]
 

@@ -152,6 +152,27 @@ def test_packed_ids_are_the_tokenizers(spark, texts):
     assert sizes == {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for i, t, _ in texts}
 
 
+def test_token_ids_of_odd_texts_are_the_tokenizers():
+    """Texts made up for the test, of pieces that the tokenizer joins, parts, composes or reads as special."""
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = ["a", "B", "the", "s", "'", "'LL", ",", ".", "|", "<|endoftext|>", "endoftext", "<|", "|>", "-", "=", "#",
+              "W", "\u0338", "\u030a", "\u00e9", "\u0130", "\u212a", "\u2014", "12", "\u00a0", "\x01", " ", " ", "\n", "\u6f22"]
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(3000)]
+    ids, ends = packing.token_ids(pa.array(texts), file)
+    expected = Tokenizer.from_file(file).encode_batch_fast(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == [coded.ids for coded in expected]
+
+
+def test_a_word_is_encoded_once_whatever_punctuation_follows():
+    packing._known_words.cache_clear()
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packing.token_ids(pa.array(["late, late. late! (late) late", "late; late,"]), file)
+    assert sorted(packing._known_words(file).words.to_pylist()) == ["!", "(late", ")", ",", ".", ";", "late"]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rng = random.Random(3)
     rows = [(i, words(rng, rng.randint(1, 60)), None) for i in range(900)]
